@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import dashboard, registers, reports
+from ledgerflow.plans import billing, dashboard, ledger, people, registers, reports
+from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 
 
@@ -134,3 +135,131 @@ def payment_register(spark: SparkSession, root: str) -> DataFrame:
 def lookup_invoices(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return registers.lookup_invoices(t.invoices, registers.invoice_numbers_in_payments(t.payments))
+
+
+# Billing runs ----------------------------------------------------------------------------------
+
+def quote_lines(spark: SparkSession, root: str) -> DataFrame:
+    return billing.quote_lines(_t(spark, root).quotes)
+
+
+def quote_totals(spark: SparkSession, root: str) -> DataFrame:
+    return billing.quote_totals(_t(spark, root).quotes)
+
+
+def invoice_tax(spark: SparkSession, root: str) -> DataFrame:
+    return billing.invoice_tax(_t(spark, root).invoices)
+
+
+def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return billing.invoice_lines(_t(spark, root).invoices)
+
+
+def invoice_bill_to(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.invoice_bill_to(t.invoices, t.customers)
+
+
+def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.invoice_documents(t.invoices, t.customers)
+
+
+def approval_notices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.approval_notices(t.invoices, t.users)
+
+
+def quote_recipients(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.quote_recipients(t.quotes, t.customers)
+
+
+def quote_notices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return billing.quote_notices(t.quotes, t.customers)
+
+
+# Landing and ledger transitions ----------------------------------------------------------------
+
+def land_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.land_requests(_t(spark, root).api_requests)
+
+
+def invoice_approval_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.invoice_approval_run(t.api_requests, t.invoices, t.customers).result
+
+
+def payment_settlement_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.payment_settlement_run(t.api_requests, t.payments, t.invoices).result
+
+
+def reminder_notices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.reminder_notices(t.api_requests, t.payments)
+
+
+def submit_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.submit_invoices(t.api_requests, t.invoices).result
+
+
+def open_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.open_payments(t.api_requests, t.payments).result
+
+
+def log_reminders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.log_reminders(t.api_requests, t.payments).result
+
+
+def post_sales_status(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.post_sales_status(t.api_requests, t.sales_invoices).result
+
+
+def void_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.void_payments(t.api_requests, t.payments).result
+
+
+def update_lead_status(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.update_lead_status(t.api_requests, t.leads).result
+
+
+def dismiss_reminders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.dismiss_reminders(t.api_requests, t.lead_notes).result
+
+
+def delete_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ledger.delete_payments(t.api_requests, t.payments).result
+
+
+def register_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return people.register_customers(t.api_requests, t.customers).result
+
+
+def update_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return people.update_customers(t.api_requests, t.customers).result
+
+
+def patch_employees(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return people.patch_employees(t.api_requests, t.users).result
+
+
+def number_employees(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return people.number_employees(t.api_requests, t.users).result
+
+
+def seed_departments(spark: SparkSession, root: str) -> DataFrame:
+    return people.seed_departments(_t(spark, root).departments)

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.plans import dashboard, registers, reports
+from ledgerflow.plans import billing, dashboard, ledger, people, registers, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -32,6 +32,28 @@ CASES = {
     "quote_page": (jobs.quote_page, registers.QUOTE_PAGE_SQL),
     "payment_register": (jobs.payment_register, registers.PAYMENT_REGISTER_SQL),
     "lookup_invoices": (jobs.lookup_invoices, registers.LOOKUP_INVOICES_SQL),
+    "quote_lines": (jobs.quote_lines, billing.QUOTE_LINES_SQL),
+    "quote_totals": (jobs.quote_totals, billing.QUOTE_TOTALS_SQL),
+    "invoice_tax": (jobs.invoice_tax, billing.INVOICE_TAX_SQL),
+    "invoice_lines": (jobs.invoice_lines, billing.INVOICE_LINES_SQL),
+    "invoice_bill_to": (jobs.invoice_bill_to, billing.INVOICE_BILL_TO_SQL),
+    "quote_recipients": (jobs.quote_recipients, billing.QUOTE_RECIPIENTS_SQL),
+    "invoice_approval_run": (jobs.invoice_approval_run, ledger.INVOICE_APPROVAL_RUN_SQL),
+    "payment_settlement_run": (jobs.payment_settlement_run, ledger.PAYMENT_SETTLEMENT_RUN_SQL),
+    "reminder_notices": (jobs.reminder_notices, ledger.REMINDER_NOTICES_SQL),
+    "log_reminders": (jobs.log_reminders, ledger.LOG_REMINDERS_SQL),
+    "post_sales_status": (jobs.post_sales_status, ledger.POST_SALES_STATUS_SQL),
+    "void_payments": (jobs.void_payments, ledger.VOID_PAYMENTS_SQL),
+    "update_lead_status": (jobs.update_lead_status, ledger.UPDATE_LEAD_STATUS_SQL),
+    "dismiss_reminders": (jobs.dismiss_reminders, ledger.DISMISS_REMINDERS_SQL),
+    "delete_payments": (jobs.delete_payments, ledger.DELETE_PAYMENTS_SQL),
+    "submit_invoices": (jobs.submit_invoices, ledger.SUBMIT_INVOICES_SQL),
+    "open_payments": (jobs.open_payments, ledger.OPEN_PAYMENTS_SQL),
+    "register_customers": (jobs.register_customers, people.REGISTER_CUSTOMERS_SQL),
+    "update_customers": (jobs.update_customers, people.UPDATE_CUSTOMERS_SQL),
+    "patch_employees": (jobs.patch_employees, people.PATCH_EMPLOYEES_SQL),
+    "number_employees": (jobs.number_employees, people.NUMBER_EMPLOYEES_SQL),
+    "seed_departments": (jobs.seed_departments, people.SEED_DEPARTMENTS_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
@@ -45,3 +67,10 @@ def test_matches_oracle(spark, root, duck, name):
     got = spark_rows(job(spark, root))
     want = duck_rows(duck, sql)
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+def test_landing_acceptance_matches_oracle(spark, root, duck):
+    from ledgerflow.sources import requests
+    got = spark_rows(jobs.land_requests(spark, root).select("request_id", "route", "received_at", "accepted"))
+    want = duck_rows(duck, requests.LAND_REQUESTS_SQL)
+    assert_same_rows(got, want)
