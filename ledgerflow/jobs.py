@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import billing, dashboard, ledger, people, registers, reports
+from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 
@@ -263,3 +263,80 @@ def number_employees(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_departments(spark: SparkSession, root: str) -> DataFrame:
     return people.seed_departments(_t(spark, root).departments)
+
+
+# Leads -----------------------------------------------------------------------------------------
+
+def lead_ad_events(spark: SparkSession, root: str) -> DataFrame:
+    return leads.lead_ad_events(_t(spark, root).api_requests)
+
+
+def leads_from_forms(spark: SparkSession, root: str) -> DataFrame:
+    return leads.leads_from_forms(_t(spark, root).api_requests)
+
+
+def classify_leads(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.classify_leads(t.leads, t.departments)
+
+
+def validate_leads(spark: SparkSession, root: str) -> DataFrame:
+    return leads.validate_leads(_t(spark, root).leads)
+
+
+def lead_search(spark: SparkSession, root: str) -> DataFrame:
+    return leads.lead_search(_t(spark, root).leads).select(
+        "id", "lead_name", "status", "source", "branch", "created_at")
+
+
+def lead_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.lead_list(t.leads, t.lead_notes, t.users)
+
+
+def lead_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.lead_profiles(t.leads, t.lead_notes, t.users)
+
+
+def due_reminders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.due_reminders(t.lead_notes, t.leads)
+
+
+def unassigned_social_leads(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.unassigned_social_leads(t.leads, t.departments)
+
+
+def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.sla_breaches(t.leads, t.lead_notes)
+
+
+def department_roster(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.department_roster(t.departments, t.department_staff, t.users)
+
+
+def red_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    return leads.red_flag_counts(_t(spark, root).agent_red_flags)
+
+
+def next_agent(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.next_agent(t.department_staff, t.agent_red_flags)
+
+
+def department_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return leads.department_backlog(_t(spark, root).leads)
+
+
+def assignments_on_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.assignments_on_day(t.leads, t.users)
+
+
+def lead_intake_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.lead_intake_run(t.api_requests, t.departments)

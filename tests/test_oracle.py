@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.plans import billing, dashboard, ledger, people, registers, reports
+from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -54,11 +54,22 @@ CASES = {
     "patch_employees": (jobs.patch_employees, people.PATCH_EMPLOYEES_SQL),
     "number_employees": (jobs.number_employees, people.NUMBER_EMPLOYEES_SQL),
     "seed_departments": (jobs.seed_departments, people.SEED_DEPARTMENTS_SQL),
+    "lead_ad_events": (jobs.lead_ad_events, leads.LEAD_AD_EVENTS_SQL),
+    "lead_search": (jobs.lead_search, leads.LEAD_SEARCH_SQL),
+    "lead_list": (jobs.lead_list, leads.LEAD_LIST_SQL),
+    "due_reminders": (jobs.due_reminders, leads.DUE_REMINDERS_SQL),
+    "unassigned_social_leads": (jobs.unassigned_social_leads, leads.UNASSIGNED_SOCIAL_LEADS_SQL),
+    "sla_breaches": (jobs.sla_breaches, leads.SLA_BREACHES_SQL),
+    "red_flag_counts": (jobs.red_flag_counts, leads.RED_FLAG_COUNTS_SQL),
+    "next_agent": (jobs.next_agent, leads.NEXT_AGENT_SQL),
+    "department_backlog": (jobs.department_backlog, leads.DEPARTMENT_BACKLOG_SQL),
+    "assignments_on_day": (jobs.assignments_on_day, leads.ASSIGNMENTS_ON_DAY_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
            "monthly_overview", "customer_ledger", "invoice_register", "approval_queue",
-           "rejected_invoices", "payment_register", "customer_page", "quote_page"}
+           "rejected_invoices", "payment_register", "customer_page", "quote_page", "lead_list",
+           "due_reminders", "unassigned_social_leads", "assignments_on_day"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
