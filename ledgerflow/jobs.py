@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports
+from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports, routing
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 
@@ -340,3 +340,35 @@ def assignments_on_day(spark: SparkSession, root: str) -> DataFrame:
 def lead_intake_run(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return leads.lead_intake_run(t.api_requests, t.departments)
+
+
+# Routing ---------------------------------------------------------------------------------------
+
+def assign_round_robin(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.assign_round_robin(t.leads, t.department_staff, t.agent_red_flags).result
+
+
+def apply_presence(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.apply_presence(t.api_requests, t.users, t.department_staff).result
+
+
+def drain_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.drain_backlog(t.leads, t.department_staff, t.agent_red_flags).result
+
+
+def manual_assignment_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.manual_assignment_run(t.api_requests, t.leads, t.department_staff, t.agent_red_flags).result
+
+
+def sla_sweep_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.sla_sweep(t.leads, t.lead_notes, t.department_staff, t.agent_red_flags).result
+
+
+def presence_drain_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return routing.presence_drain(t.api_requests, t.users, t.department_staff, t.leads, t.agent_red_flags).result

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports
+from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports, routing
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "next_agent": (jobs.next_agent, leads.NEXT_AGENT_SQL),
     "department_backlog": (jobs.department_backlog, leads.DEPARTMENT_BACKLOG_SQL),
     "assignments_on_day": (jobs.assignments_on_day, leads.ASSIGNMENTS_ON_DAY_SQL),
+    "assign_round_robin": (jobs.assign_round_robin, routing.ASSIGN_ROUND_ROBIN_SQL),
+    "apply_presence": (jobs.apply_presence, routing.APPLY_PRESENCE_SQL),
+    "manual_assignment_run": (jobs.manual_assignment_run, routing.MANUAL_ASSIGNMENT_RUN_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
