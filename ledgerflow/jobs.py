@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports, routing
+from ledgerflow.plans import (
+    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing)
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 
@@ -372,3 +373,52 @@ def sla_sweep_run(spark: SparkSession, root: str) -> DataFrame:
 def presence_drain_run(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return routing.presence_drain(t.api_requests, t.users, t.department_staff, t.leads, t.agent_red_flags).result
+
+
+# Monitoring and account reviews ----------------------------------------------------------------
+
+def lead_response_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.lead_response_times(t.leads, t.lead_notes)
+
+
+def agent_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.agent_scorecard(t.leads, t.lead_notes, t.agent_red_flags, t.department_staff)
+
+
+def collections_worklist(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.collections_worklist(t.payments, t.customers)
+
+
+def customer_balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.customer_balance_reconciliation(t.customers, t.invoices)
+
+
+def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.duplicate_customer_emails(_t(spark, root).customers)
+
+
+def payment_invoice_match(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.payment_invoice_match(t.payments, t.invoices, t.customers)
+
+
+def lead_source_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.lead_source_funnel(t.leads, t.lead_notes)
+
+
+def approx_distinct_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.approx_distinct_contacts(_t(spark, root).leads)
+
+
+def approx_invoice_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.approx_invoice_quantiles(_t(spark, root).invoices)
+
+
+def customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monitoring.customer_activity(t.customers, t.invoices, t.payments, t.quotes)

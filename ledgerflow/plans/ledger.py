@@ -360,10 +360,10 @@ r AS (SELECT a.request_id, p.id AS payment_id, p.amount_due, p.notes AS stored_n
       WHERE a.route = 'payments/record'),
 s AS (SELECT *, CASE WHEN amt >= COALESCE(amount_due, 0) THEN 'Paid' WHEN amt > 0 THEN 'Partially Paid'
                      ELSE 'Initial Request' END AS status FROM r)
-SELECT payment_id, arg_max(amt, request_id) AS amount_received, arg_max(method, request_id) AS payment_method,
-  arg_max(ref, request_id) AS txn_ref, arg_max(paid_date, request_id) AS paid_date,
-  COALESCE(arg_max(note, request_id) FILTER (WHERE note IS NOT NULL AND note <> ''), any_value(stored_notes)) AS notes,
-  arg_max(status, request_id) AS status
+SELECT payment_id, arg_max_null(amt, request_id) AS amount_received, arg_max_null(method, request_id) AS payment_method,
+  arg_max_null(ref, request_id) AS txn_ref, arg_max_null(paid_date, request_id) AS paid_date,
+  COALESCE(arg_max_null(note, request_id) FILTER (WHERE note IS NOT NULL AND note <> ''), any_value(stored_notes)) AS notes,
+  arg_max_null(status, request_id) AS status
 FROM s GROUP BY payment_id
 """)
 
@@ -382,7 +382,7 @@ r AS (SELECT request_id, json_extract_string(body, '$.payment_id')::BIGINT AS pa
         json_extract_string(body, '$.stage') AS stage, json_extract_string(body, '$.method') AS method,
         COALESCE(json_extract_string(body, '$.note'), '') AS note, received_at::DATE AS d
       FROM accepted WHERE route = 'payments/remind'),
-g AS (SELECT payment_id, arg_max(stage, request_id) AS status,
+g AS (SELECT payment_id, arg_max_null(stage, request_id) AS status,
         list({'stage': stage, 'date': d, 'method': method, 'note': note} ORDER BY request_id) AS added
       FROM r GROUP BY payment_id)
 SELECT p.id AS payment_id, g.status, list_concat(p.reminder_log, g.added) AS reminder_log
@@ -394,7 +394,7 @@ r AS (SELECT request_id, json_extract_string(body, '$.invoice_id')::BIGINT AS si
         json_extract_string(body, '$.status') AS status,
         TRY_CAST(json_extract_string(body, '$.paid_amount') AS DECIMAL(12,2)) AS paid
       FROM accepted WHERE route = 'sales_invoices/status'),
-g AS (SELECT sid, arg_max(status, request_id) AS status, arg_max(paid, request_id) FILTER (WHERE paid IS NOT NULL) AS paid,
+g AS (SELECT sid, arg_max_null(status, request_id) AS status, arg_max_null(paid, request_id) FILTER (WHERE paid IS NOT NULL) AS paid,
         COUNT(paid) AS n_paid FROM r GROUP BY sid)
 SELECT s.id, g.status, CASE WHEN g.n_paid > 0 THEN g.paid ELSE s.paid_amount END AS paid_amount,
   (CASE WHEN g.n_paid > 0 THEN s.total_amount - g.paid ELSE s.balance_amount END)::DECIMAL(13,2) AS balance_amount
@@ -409,7 +409,7 @@ SELECT p.id AS payment_id, 'Void' AS status, p.amount_received FROM payments p J
 UPDATE_LEAD_STATUS_SQL = _with("""
 r AS (SELECT request_id, received_at, json_extract_string(body, '$.lead_id')::BIGINT AS lead_id,
         json_extract_string(body, '$.status') AS status FROM accepted WHERE route = 'leads/status')
-SELECT l.id AS lead_id, arg_max(r.status, r.request_id) AS status, arg_max(r.received_at, r.request_id) AS updated_at
+SELECT l.id AS lead_id, arg_max_null(r.status, r.request_id) AS status, arg_max_null(r.received_at, r.request_id) AS updated_at
 FROM r JOIN leads l ON l.id = r.lead_id GROUP BY l.id
 """)
 
@@ -424,7 +424,7 @@ SELECT id, payment_no, status FROM payments WHERE id NOT IN (SELECT pid FROM r)
 """)
 
 SUBMIT_INVOICES_SQL = _with("""
-seed AS (SELECT COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max(invoice_number, id), '^INV(\\d+)', 1), '') AS BIGINT), 0) AS n FROM invoices),
+seed AS (SELECT COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max_null(invoice_number, id), '^INV(\\d+)', 1), '') AS BIGINT), 0) AS n FROM invoices),
 r AS (SELECT request_id, row_number() OVER (ORDER BY request_id) AS k,
         json_extract_string(body, '$.customer_id') AS customer_id, json_extract_string(body, '$.customer_name') AS customer_name,
         TRY_CAST(json_extract(body, '$.total_amount') AS DECIMAL(12,2)) AS total_amount,
@@ -437,7 +437,7 @@ FROM r, seed
 """)
 
 OPEN_PAYMENTS_SQL = _with("""
-seed AS (SELECT created_by, COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max(payment_no, id), '^PAY-(\\d+)', 1), '') AS BIGINT), 0) AS n
+seed AS (SELECT created_by, COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max_null(payment_no, id), '^PAY-(\\d+)', 1), '') AS BIGINT), 0) AS n
          FROM payments GROUP BY created_by),
 r AS (SELECT request_id, actor_id, received_at::DATE AS request_date,
         row_number() OVER (PARTITION BY actor_id ORDER BY request_id) AS k,

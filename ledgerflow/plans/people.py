@@ -171,7 +171,7 @@ r AS (SELECT request_id, CASE WHEN json_extract_string(body, '$.email') <> '' TH
 o AS (SELECT request_id, CASE WHEN k IS NOT NULL AND (k IN (SELECT lower(email) FROM customers WHERE email IS NOT NULL)
                                   OR request_id > MIN(request_id) OVER (PARTITION BY k)) THEN 'duplicate email'
                              ELSE 'created' END AS outcome FROM r),
-seed AS (SELECT COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max(customer_id, id), '^CUS(\\d+)', 1), '') AS BIGINT), 0) AS n FROM customers),
+seed AS (SELECT COALESCE(TRY_CAST(NULLIF(regexp_extract(arg_max_null(customer_id, id), '^CUS(\\d+)', 1), '') AS BIGINT), 0) AS n FROM customers),
 c AS (SELECT request_id, row_number() OVER (ORDER BY request_id) AS k FROM o WHERE outcome = 'created')
 SELECT o.request_id, o.outcome,
   CASE WHEN c.k IS NOT NULL THEN 'CUS' || printf('%03d', seed.n + c.k) END AS customer_code
@@ -197,11 +197,11 @@ r AS (SELECT request_id, json_extract_string(body, '$.id')::BIGINT AS uid, body
       WHERE route = 'employees/patch' AND len(json_keys(body)) > 1),
 g AS (SELECT uid,
         MAX(request_id) FILTER (WHERE json_exists(body, '$.location')) AS has_location,
-        arg_max(json_extract_string(body, '$.location'), request_id) FILTER (WHERE json_exists(body, '$.location')) AS v_location,
+        arg_max_null(json_extract_string(body, '$.location'), request_id) FILTER (WHERE json_exists(body, '$.location')) AS v_location,
         MAX(request_id) FILTER (WHERE json_exists(body, '$.department')) AS has_department,
-        arg_max(json_extract_string(body, '$.department'), request_id) FILTER (WHERE json_exists(body, '$.department')) AS v_department,
+        arg_max_null(json_extract_string(body, '$.department'), request_id) FILTER (WHERE json_exists(body, '$.department')) AS v_department,
         MAX(request_id) FILTER (WHERE json_exists(body, '$.status')) AS has_status,
-        arg_max(json_extract_string(body, '$.status'), request_id) FILTER (WHERE json_exists(body, '$.status')) AS v_status
+        arg_max_null(json_extract_string(body, '$.status'), request_id) FILTER (WHERE json_exists(body, '$.status')) AS v_status
       FROM r GROUP BY uid)
 SELECT u.id, CASE WHEN has_location IS NOT NULL THEN v_location ELSE u.location END AS location,
   CASE WHEN has_department IS NOT NULL THEN v_department ELSE u.department END AS department,

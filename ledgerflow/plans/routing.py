@@ -399,7 +399,7 @@ WITH r AS (SELECT DISTINCT ON (request_id) request_id, body FROM api_requests WH
              AND json_type(body, '$.email') = 'VARCHAR' AND json_type(body, '$.is_online') = 'BOOLEAN'),
 m AS (SELECT r.request_id, u.id AS staff_id, json_extract(r.body, '$.is_online')::BOOLEAN AS is_online
       FROM r JOIN users u ON u.email = json_extract_string(r.body, '$.email'))
-SELECT s.department_id, s.staff_id, arg_max(m.is_online, m.request_id) AS is_online
+SELECT s.department_id, s.staff_id, arg_max_null(m.is_online, m.request_id) AS is_online
 FROM m JOIN department_staff s ON s.staff_id = m.staff_id GROUP BY s.department_id, s.staff_id
 """
 

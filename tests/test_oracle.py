@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.plans import billing, dashboard, leads, ledger, people, registers, reports, routing
+from ledgerflow.plans import (
+    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -67,6 +68,15 @@ CASES = {
     "assign_round_robin": (jobs.assign_round_robin, routing.ASSIGN_ROUND_ROBIN_SQL),
     "apply_presence": (jobs.apply_presence, routing.APPLY_PRESENCE_SQL),
     "manual_assignment_run": (jobs.manual_assignment_run, routing.MANUAL_ASSIGNMENT_RUN_SQL),
+    "lead_response_times": (jobs.lead_response_times, monitoring.LEAD_RESPONSE_TIMES_SQL),
+    "agent_scorecard": (jobs.agent_scorecard, monitoring.AGENT_SCORECARD_SQL),
+    "collections_worklist": (jobs.collections_worklist, monitoring.COLLECTIONS_WORKLIST_SQL),
+    "customer_balance_reconciliation": (jobs.customer_balance_reconciliation,
+                                        monitoring.CUSTOMER_BALANCE_RECONCILIATION_SQL),
+    "duplicate_customer_emails": (jobs.duplicate_customer_emails, monitoring.DUPLICATE_CUSTOMER_EMAILS_SQL),
+    "payment_invoice_match": (jobs.payment_invoice_match, monitoring.PAYMENT_INVOICE_MATCH_SQL),
+    "lead_source_funnel": (jobs.lead_source_funnel, monitoring.LEAD_SOURCE_FUNNEL_SQL),
+    "customer_activity": (jobs.customer_activity, monitoring.CUSTOMER_ACTIVITY_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
