@@ -14,6 +14,7 @@ from ledgerflow.plans import (
     billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing)
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
+from ledgerflow.streaming import balances, intake, router, sla
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -422,3 +423,21 @@ def approx_invoice_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return monitoring.customer_activity(t.customers, t.invoices, t.payments, t.quotes)
+
+
+# Streams (each replays the tables as streams to completion and returns what its sink holds) -----
+
+def stream_lead_intake(spark: SparkSession, root: str) -> DataFrame:
+    return intake.stream_lead_intake(spark, root)
+
+
+def stream_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return sla.stream_sla_breaches(spark, root)
+
+
+def stream_customer_balances(spark: SparkSession, root: str) -> DataFrame:
+    return balances.stream_customer_balances(spark, root)
+
+
+def stream_lead_router(spark: SparkSession, root: str) -> DataFrame:
+    return router.stream_lead_router(spark, root)

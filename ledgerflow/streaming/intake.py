@@ -21,7 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerflow.plans.leads import ANSWER_FIELDS, KEYWORD_RULES, SAMPLE_LEADGEN_ID, classify, form_lead_fields
 from ledgerflow.sources.requests import PAYLOAD, _reason_for
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.common import batch_writer, read_sink, run_folders, stream_table, write_clock
+from ledgerflow.streaming.common import (
+    batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
 
 ROUTES = ("leads/webhook", "leads/answers")
 # Event time of the tick that closes a finite replay: later than any request.
@@ -109,23 +110,30 @@ def lead_fields(emitted: DataFrame, departments: DataFrame, rules=KEYWORD_RULES)
 
 
 def stream_lead_intake(spark: SparkSession, root: str, delay: str = "2 days", run_id: str | None = None,
+                       max_files_per_trigger: int | None = None,
                        close: bool = True) -> DataFrame:
     """Run intake over the request log as a stream and return every lead appended to the sink.
 
     ``close`` adds a clock tick beyond the last request so a finite replay flushes every key; a
-    continuous deployment leaves it out. The same ``run_id`` resumes a stopped run.
+    run that will be resumed with more requests leaves it out. The same ``run_id`` resumes a stopped
+    run from its checkpoint.
     """
     checkpoint, sink = run_folders(spark, "lead_intake", run_id)
     departments = read_table(spark, root, "departments")
-    requests = stream_table(spark, root, "api_requests")
-    clock = None
-    if close:
-        clock_dir = os.path.join(os.path.dirname(sink), "clock")
-        if not os.path.isdir(clock_dir):
-            write_clock(spark, clock_dir, END_OF_REPLAY)
+    requests = stream_table(spark, root, "api_requests", max_files_per_trigger)
+    clock_dir = os.path.join(os.path.dirname(sink), "clock")
+    make_dirs(spark, clock_dir)
+
+    def run_available() -> None:
         clock = spark.readStream.schema("at timestamp").parquet(clock_dir)
-    q = (tracked_leads(requests, clock, delay).writeStream
-         .foreachBatch(batch_writer(sink, lambda b: lead_fields(b, departments)))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+        q = (tracked_leads(requests, clock, delay).writeStream
+             .foreachBatch(batch_writer(sink, lambda b: lead_fields(b, departments)))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run_available()
+    if close:
+        # The tick goes in only after every request has been processed, so it cannot overtake
+        # data still waiting in later files.
+        close_replay(spark, clock_dir, END_OF_REPLAY, run_available)
     return read_sink(spark, sink, OUTPUT).drop("answer_request_id")

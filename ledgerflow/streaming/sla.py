@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import LEAD_AS_OF, ts
 from ledgerflow.plans.leads import SLA_MINUTES
-from ledgerflow.streaming.common import batch_writer, read_sink, run_folders, stream_table, write_clock
+from ledgerflow.streaming.common import (
+    batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
 
-CLOCK_LEAD_KEY = -1
-CLOCK_NOTE_KEY = -2
 OUTPUT = "lead_id bigint, assigned_to bigint, assigned_at timestamp_ntz, deadline timestamp_ntz"
 
 
+def _event_time(c):
+    """Event time that is never NULL, so the join state has the same schema in every run."""
+    return F.coalesce(c.cast("timestamp"), F.lit(0).cast("timestamp"))
+
+
 def breach_stream(leads: DataFrame, notes: DataFrame, clock: DataFrame | None, as_of: str = LEAD_AS_OF,
                   delay: str = "3 days") -> DataFrame:
     """Unmatched assignments from streaming ``leads`` and ``notes``; ``clock`` ticks advance event time."""
@@ -29,17 +33,20 @@ def breach_stream(leads: DataFrame, notes: DataFrame, clock: DataFrame | None, a
     a = (leads.filter(F.col("assigned_to").isNotNull() & F.col("assigned_at").isNotNull()
                       & (F.col("assigned_at") + window <= ts(as_of)))
          .select(F.col("id").alias("lead_id"), "assigned_to", "assigned_at",
-                 F.col("assigned_at").cast("timestamp").alias("a_time")))
+                 _event_time(F.col("assigned_at")).alias("a_time")))
     n = notes.select(F.col("lead_id").alias("n_lead"), F.col("commented_by").alias("n_author"),
-                     F.col("created_at").cast("timestamp").alias("n_time"))
+                     _event_time(F.col("created_at")).alias("n_time"))
     if clock is not None:
-        # Ticks carry keys no row has (and that differ between the sides), so they never match and
-        # no inferred null filter removes them before the watermark sees their time.
-        tick = clock.select(F.lit(CLOCK_NOTE_KEY).alias("n_lead"), F.lit(CLOCK_NOTE_KEY).alias("n_author"),
-                            F.col("at").alias("n_time"))
+        # Ticks carry negative keys no row has, different on the two sides so they never match.
+        # The keys are computed from the tick time rather than literals: constant keys would let
+        # the optimizer infer a contradiction through the join condition and drop the ticks.
+        key = -F.unix_seconds(F.col("at"))
+        tick = clock.select((key - 1).alias("n_lead"), (key - 1).alias("n_author"),
+                            _event_time(F.col("at")).alias("n_time"))
         n = n.unionByName(tick)
-        a_tick = clock.select(F.lit(CLOCK_LEAD_KEY).alias("lead_id"), F.lit(CLOCK_LEAD_KEY).alias("assigned_to"),
-                              F.lit(None).cast("timestamp_ntz").alias("assigned_at"), F.col("at").alias("a_time"))
+        a_tick = clock.select(key.alias("lead_id"), key.alias("assigned_to"),
+                              F.lit(None).cast("timestamp_ntz").alias("assigned_at"),
+                              _event_time(F.col("at")).alias("a_time"))
         a = a.unionByName(a_tick)
     a = a.withWatermark("a_time", delay)
     n = n.withWatermark("n_time", delay)
@@ -53,11 +60,11 @@ def breach_stream(leads: DataFrame, notes: DataFrame, clock: DataFrame | None, a
 
 
 def drop_clock(batch: DataFrame) -> DataFrame:
-    return batch.filter(F.col("lead_id") != CLOCK_LEAD_KEY)
+    return batch.filter(F.col("lead_id") >= 0)
 
 
 def stream_sla_breaches(spark: SparkSession, root: str, as_of: str = LEAD_AS_OF, delay: str = "3 days",
-                        run_id: str | None = None) -> DataFrame:
+                        run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the leads and notes tables as streams and return every breach emitted.
 
     A clock tick just after ``as_of`` plus the watermark delay closes every window ending by
@@ -65,14 +72,19 @@ def stream_sla_breaches(spark: SparkSession, root: str, as_of: str = LEAD_AS_OF,
     """
     checkpoint, sink = run_folders(spark, "sla_breaches", run_id)
     clock_dir = os.path.join(os.path.dirname(sink), "clock")
-    if not os.path.isdir(clock_dir):
-        tick = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{as_of}' + INTERVAL {delay} + INTERVAL 1 SECOND AS STRING) AS t")
-        write_clock(spark, clock_dir, tick.first()["t"])
-    leads = stream_table(spark, root, "leads")
-    notes = stream_table(spark, root, "lead_notes")
-    clock = spark.readStream.schema("at timestamp").parquet(clock_dir)
-    q = (breach_stream(leads, notes, clock, as_of, delay).writeStream
-         .foreachBatch(batch_writer(sink, drop_clock)).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    make_dirs(spark, clock_dir)
+    leads = stream_table(spark, root, "leads", max_files_per_trigger)
+    notes = stream_table(spark, root, "lead_notes", max_files_per_trigger)
+
+    def run_available() -> None:
+        clock = spark.readStream.schema("at timestamp").parquet(clock_dir)
+        q = (breach_stream(leads, notes, clock, as_of, delay).writeStream
+             .foreachBatch(batch_writer(sink, drop_clock)).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run_available()
+    # Once every row is in, one tick at as_of plus the delay closes all windows ending by as_of.
+    tick = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{as_of}' + INTERVAL {delay} + INTERVAL 1 SECOND AS STRING) AS t")
+    close_replay(spark, clock_dir, tick.first()["t"], run_available)
     return read_sink(spark, sink, OUTPUT).select("lead_id", "assigned_to", "assigned_at", "deadline")
