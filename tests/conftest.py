@@ -49,3 +49,13 @@ def duck_for(folder: str):
 @pytest.fixture(scope="session")
 def duck(root):
     return duck_for(root)
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    return data_root("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    return duck_for(odd_root)

@@ -93,6 +93,14 @@ def test_matches_oracle(spark, root, duck, name):
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_oracle_on_odd_rows(spark, odd_root, odd_duck, name):
+    job, sql = CASES[name]
+    got = spark_rows(job(spark, odd_root))
+    want = duck_rows(odd_duck, sql)
+    assert_same_rows(got, want, ordered=name in ORDERED)
+
+
 def test_landing_acceptance_matches_oracle(spark, root, duck):
     from ledgerflow.sources import requests
     got = spark_rows(jobs.land_requests(spark, root).select("request_id", "route", "received_at", "accepted"))
