@@ -26,6 +26,19 @@ class Run:
     snapshots: dict[str, DataFrame] = field(default_factory=dict)
     extras: dict[str, DataFrame] = field(default_factory=dict)
 
+    def write(self, out: str, input_root: str | None = None) -> None:
+        """Write the report, every next snapshot and every extra under ``out`` as Parquet.
+
+        Snapshots go to a new folder, never over the tables they were computed from; pass
+        ``input_root`` to have that checked.
+        """
+        out = out.rstrip("/")
+        if input_root is not None and out == input_root.rstrip("/"):
+            raise ValueError("a snapshot must not overwrite its own input")
+        self.result.write.mode("overwrite").parquet(f"{out}/result.parquet")
+        for name, df in {**self.snapshots, **self.extras}.items():
+            df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+
 
 # Invoice approval ------------------------------------------------------------------------------
 

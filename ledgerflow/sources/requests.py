@@ -145,11 +145,16 @@ def _reason_for(route_col: Column) -> Column:
 
 
 def distinct_requests(api_requests: DataFrame, routes: Iterable[str] | None = None) -> DataFrame:
-    """Requests once each (copies share a request id), optionally limited to some routes."""
+    """Requests once each, optionally limited to some routes.
+
+    Redelivered copies are identical rows, so a plain ``distinct`` removes them; it is a hash
+    aggregate with no buffers, combined map-side, unlike a keyed ``dropDuplicates``, which keeps the
+    first of each column and falls back to sorting.
+    """
     rows = api_requests
     if routes is not None:
         rows = rows.filter(F.col("route").isin(*list(routes)))
-    return rows.dropDuplicates(["request_id"])
+    return rows.distinct()
 
 
 def checked_requests(api_requests: DataFrame, routes: Iterable[str] | None = None) -> DataFrame:
@@ -218,3 +223,25 @@ def quarantine(api_requests: DataFrame) -> DataFrame:
 def command_tables(api_requests: DataFrame) -> dict[str, DataFrame]:
     """Every route's typed command table."""
     return {route: commands(api_requests, route) for route in COMMAND_FIELDS}
+
+
+def write_landing(api_requests: DataFrame, out: str) -> None:
+    """Land the request log: one typed Parquet table per route under ``out/commands/<route>`` and
+    the rejected requests with raw body and reason under ``out/quarantine``.
+
+    The checked requests are written once, partitioned by route, and each command table is read
+    back from that single pass, so the raw log is parsed only once.
+    """
+    checked = checked_requests(api_requests).withColumn("payload_json", F.to_json(PAYLOAD)).drop(PAYLOAD)
+    staged = out.rstrip("/") + "/checked"
+    checked.write.mode("overwrite").partitionBy("route").parquet(staged)
+    spark = api_requests.sparkSession
+    landed = spark.read.parquet(staged)
+    (landed.filter(~F.col("accepted")).select("request_id", "received_at", "route", "actor_id", "body", "reason")
+     .write.mode("overwrite").parquet(out.rstrip("/") + "/quarantine"))
+    for route in COMMAND_FIELDS:
+        rows = (landed.filter((F.col("route") == route) & F.col("accepted"))
+                .withColumn(PAYLOAD, F.expr("try_parse_json(payload_json)")))
+        fields = [field_value(name, dtype).alias(name) for name, dtype in COMMAND_FIELDS[route]]
+        (rows.select("request_id", "received_at", "actor_id", *fields)
+         .write.mode("overwrite").parquet(f"{out.rstrip('/')}/commands/{route.replace('/', '_')}"))

@@ -286,3 +286,28 @@ def test_declared_schemas_are_used(spark, root):
     from ledgerflow.sources.tables import read_table
     for name in ("invoices", "payments", "leads", "api_requests"):
         assert read_table(spark, root, name).schema == schema(name)
+
+
+def test_landing_writes_command_tables_and_quarantine(spark, root, tmp_path):
+    from ledgerflow.sources.requests import commands, land_requests, write_landing
+    from ledgerflow.sources.tables import read_table
+    api = read_table(spark, root, "api_requests")
+    write_landing(api, str(tmp_path))
+    status = land_requests(api)
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rejected.count() == status.filter(~F.col("accepted")).count()
+    assert rejected.filter(F.col("reason").isNull() | F.col("body").isNull()).count() == 0
+    landed = spark.read.parquet(str(tmp_path / "commands" / "payments_record"))
+    assert sorted(landed.collect()) == sorted(commands(api, "payments/record").collect())
+
+
+def test_run_writes_snapshots_to_a_new_folder(spark, root, tmp_path):
+    import pytest as _pytest
+    from ledgerflow.sources.tables import read_table
+    run = ledger.void_payments(read_table(spark, root, "api_requests"), read_table(spark, root, "payments"))
+    run.write(str(tmp_path / "next"))
+    nxt = spark.read.parquet(str(tmp_path / "next" / "payments.parquet"))
+    assert nxt.count() == read_table(spark, root, "payments").count()
+    assert nxt.filter(F.col("status") == "Void").count() >= run.result.count()
+    with _pytest.raises(ValueError):
+        run.write(root, input_root=root)
