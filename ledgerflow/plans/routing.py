@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import LEAD_AS_OF, ts
-from ledgerflow.operators.ranking import id_bucket, rank_within
+from ledgerflow.operators.asof import next_event
+from ledgerflow.operators.ranking import id_bucket, rank_within, time_bucket
 from ledgerflow.plans.leads import SLA_MINUTES, department_backlog, eligible_agents, sla_breaches
 from ledgerflow.plans.ledger import Run
+from ledgerflow.session import materialize
 from ledgerflow.sources.requests import commands
 
 ABSENT_AFTER_FLAGS = 3
@@ -291,59 +293,69 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
 
 # Presence requests with login drains -------------------------------------------------------------
 
-DRAIN_OUT = ("request_id long, lead_id long, department_id long, assigned_to long, assigned_at long, "
-             "final_staff long, final_online boolean, final_stamp long")
+DRAIN_POINTS_OUT = ("department_id long, request_id long, t long, eligible array<long>, "
+                    "final_staff long, final_online boolean")
+DRAIN_ORDER_OUT = "department_id long, request_id long, agents array<long>, final_staff long, final_stamp long"
 
 
-def _drain_department(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fold one department's presence events in arrival order.
+def _drain_points(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fold one department's presence events in arrival order into its drain points.
 
-    ``rows`` mixes four kinds: 'member' (a=staff, t=stamp or NULL, flag=online), 'lead' (a=lead id,
-    t=created_at), 'event' (a=staff, b=request id, t=received_at, flag=is_online) and 'absent'
-    (a=staff, b=day number of a day on which the agent has three or more flags).
+    A drain point is a login at which some agent is eligible (online, not absent that day); the
+    leads it drains are decided later, in parallel. ``rows`` mixes 'member' (a=staff, flag=online),
+    'event' (a=staff, b=request id, t=received_at, flag=is_online) and 'absent' (a=staff, b=day).
     """
     dep = int(rows["department_id"].iloc[0])
     members = rows[rows.kind == "member"]
     online = {int(r.a): bool(r.flag) for r in members.itertuples(index=False)}
-    stamps = {int(r.a): (None if pd.isna(r.t) else int(r.t)) for r in members.itertuples(index=False)}
     absent = {(int(r.a), int(r.b)) for r in rows[rows.kind == "absent"].itertuples(index=False)}
-    leads = rows[rows.kind == "lead"].sort_values(["t", "a"])
-    waiting = [(int(r.t), int(r.a)) for r in leads.itertuples(index=False)]
-    events = rows[rows.kind == "event"].sort_values(["t", "b"])
     out = []
-    day_us = 86_400_000_000
-    for ev in events.itertuples(index=False):
+    for ev in rows[rows.kind == "event"].sort_values(["t", "b"]).itertuples(index=False):
         staff, t = int(ev.a), int(ev.t)
         if staff not in online:
             continue
         online[staff] = bool(ev.flag)
         if not ev.flag:
             continue
-        today = t // day_us
-        eligible = [m for m, on in online.items() if on and (m, today) not in absent]
-        if not eligible:
-            continue
-        k = 0
-        remaining = []
-        for created, lead in waiting:
-            if created > t:
-                remaining.append((created, lead))
-                continue
-            pick = min(eligible, key=lambda m: (stamps[m] is not None, stamps[m] or 0, m))
-            stamps[pick] = t + k
-            k += 1
-            out.append((int(ev.b), lead, dep, pick, t, None, None, None))
-        waiting = remaining
-    for m, on in online.items():
-        out.append((None, None, dep, None, None, m, on, stamps[m]))
-    return pd.DataFrame(out, columns=["request_id", "lead_id", "department_id", "assigned_to", "assigned_at",
-                                      "final_staff", "final_online", "final_stamp"])
+        today = t // 86_400_000_000
+        eligible = sorted(m for m, on in online.items() if on and (m, today) not in absent)
+        if eligible:
+            out.append((dep, int(ev.b), t, eligible, None, None))
+    out += [(dep, None, None, None, m, on) for m, on in online.items()]
+    return pd.DataFrame(out, columns=["department_id", "request_id", "t", "eligible", "final_staff", "final_online"])
+
+
+def _drain_orders(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fold one department's drain points, with the number of leads each drains, over the
+    rotation: each drain orders its eligible agents by last assignment (never first, then id) and
+    lead k of the drain goes to agent k mod n; the agents' stamps then move on."""
+    dep = int(rows["department_id"].iloc[0])
+    stamps = {int(r.staff): (None if pd.isna(r.t) else int(r.t))
+              for r in rows[rows.kind == "member"].itertuples(index=False)}
+    out = []
+    for d in rows[rows.kind == "drain"].sort_values(["t", "request_id"]).itertuples(index=False):
+        t, m = int(d.t), int(d.leads)
+        order = sorted((int(s) for s in d.eligible), key=lambda s: (stamps.get(s) is not None, stamps.get(s) or 0, s))
+        n = len(order)
+        for p, s in enumerate(order):
+            if p < m:
+                stamps[s] = t + p + n * ((m - 1 - p) // n)
+        out.append((dep, int(d.request_id), order, None, None))
+    out += [(dep, None, None, s, st) for s, st in stamps.items()]
+    return pd.DataFrame(out, columns=["department_id", "request_id", "agents", "final_staff", "final_stamp"])
 
 
 def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff: DataFrame, leads: DataFrame,
-                   agent_red_flags: DataFrame) -> Run:
+                   agent_red_flags: DataFrame, bucket_seconds: int = 3600) -> Run:
     """Apply presence requests in arrival order; each login drains the waiting leads of the agent's
-    departments (those created by then) among the agents eligible at that moment, in rotation."""
+    departments (those created by then) among the agents eligible at that moment, in rotation:
+    every login is a ``drain_backlog`` at its own time, so lead k of a drain goes to agent k mod n
+    of the eligible agents ranked by last assignment, and the agents' stamps carry to the next.
+
+    Only presence events and drain points pass through Python, folded per department; leads never
+    do. Each lead is matched to the first drain at or after its creation with a bucketed as-of
+    join, ranked within its drain, and given agent ``rank mod n`` of that drain's rotation.
+    """
     changes = presence_changes(api_requests, users, department_staff)
     null_long = F.lit(None).cast("bigint")
     events = changes.select("department_id", F.lit("event").alias("kind"), F.col("staff_id").alias("a"),
@@ -352,28 +364,50 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
     members = department_staff.select("department_id", F.lit("member").alias("kind"), F.col("staff_id").alias("a"),
                                       null_long.alias("b"), _micros("last_assigned_at").alias("t"),
                                       F.col("is_online").eqNullSafe(F.lit(True)).alias("flag"))
-    waiting = leads.filter(F.col("assigned_to").isNull() & F.col("department_id").isNotNull()).select(
-        "department_id", F.lit("lead").alias("kind"), F.col("id").alias("a"), null_long.alias("b"),
-        _micros("created_at").alias("t"), F.lit(None).cast("boolean").alias("flag"))
     absent_days = (agent_red_flags.groupBy("staff_id", "flag_date").agg(F.count(F.lit(1)).alias("_n"))
                    .filter(F.col("_n") >= ABSENT_AFTER_FLAGS))
     absent = department_staff.join(absent_days, "staff_id").select(
         "department_id", F.lit("absent").alias("kind"), F.col("staff_id").alias("a"),
         F.datediff(F.col("flag_date"), F.lit("1970-01-01").cast("date")).cast("bigint").alias("b"),
         null_long.alias("t"), F.lit(None).cast("boolean").alias("flag"))
-    rows = events.unionByName(members).unionByName(waiting).unionByName(absent)
-    folded = rows.groupBy("department_id").applyInPandas(_drain_department, DRAIN_OUT)
-    assigned = folded.filter(F.col("lead_id").isNotNull()).select(
-        "request_id", "lead_id", "department_id", "assigned_to",
-        F.timestamp_micros("assigned_at").cast("timestamp_ntz").alias("assigned_at"))
-    assigned = assigned.withColumn("sla_deadline", _deadline(F.col("assigned_at")))
-    final = folded.filter(F.col("final_staff").isNotNull()).select(
-        "department_id", F.col("final_staff").alias("staff_id"), F.col("final_online").alias("_on"),
-        F.col("final_stamp").alias("_st"))
-    staff = department_staff.join(final, ["department_id", "staff_id"], "left").select(*[
-        F.coalesce(F.col("_on"), F.col(c)).alias(c) if c == "is_online" else
-        F.when(F.col("_st").isNotNull(), F.timestamp_micros(F.col("_st")).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
-        if c == "last_assigned_at" else F.col(c) for c in department_staff.columns])
+    points_all = materialize(events.unionByName(members).unionByName(absent)
+                             .groupBy("department_id").applyInPandas(_drain_points, DRAIN_POINTS_OUT))
+    points = points_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "t", "eligible")
+    waiting = leads.filter(F.col("assigned_to").isNull() & F.col("department_id").isNotNull()).select(
+        "department_id", "id", "created_at", _micros("created_at").alias("_c"))
+    matched = next_event(waiting, points.withColumn("_tt", F.timestamp_micros("t").cast("timestamp_ntz")),
+                         ["department_id"], "created_at", "_tt", "request_id", "_drain", bucket_seconds)
+    matched = matched.filter(F.col("_drain").isNotNull()).withColumn("request_id", F.col("_drain.id")).drop("_drain")
+    counts = matched.groupBy("department_id", "request_id").agg(F.count(F.lit(1)).alias("leads"))
+    drains = points.join(counts, ["department_id", "request_id"], "left").select(
+        "department_id", F.lit("drain").alias("kind"), null_long.alias("staff"), "request_id", "t", "eligible",
+        F.coalesce("leads", F.lit(0)).alias("leads"))
+    member_rows = department_staff.select(
+        "department_id", F.lit("member").alias("kind"), F.col("staff_id").alias("staff"), null_long.alias("request_id"),
+        _micros("last_assigned_at").alias("t"), F.lit(None).cast("array<bigint>").alias("eligible"),
+        F.lit(None).cast("bigint").alias("leads"))
+    orders_all = materialize(drains.unionByName(member_rows).groupBy("department_id")
+                             .applyInPandas(_drain_orders, DRAIN_ORDER_OUT))
+    orders = orders_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "agents")
+    ranked = rank_within(matched, ["department_id", "request_id"], [F.asc("created_at"), F.asc("id")],
+                         time_bucket("created_at", bucket_seconds), "_rank")
+    j = ranked.join(orders.join(points.select("department_id", "request_id", "t"), ["department_id", "request_id"]),
+                    ["department_id", "request_id"])
+    slot = ((F.col("_rank") - 1) % F.size("agents")).cast("int")
+    at = F.timestamp_micros("t").cast("timestamp_ntz")
+    assigned = j.select("request_id", F.col("id").alias("lead_id"), "department_id",
+                        F.get(F.col("agents"), slot).alias("assigned_to"), at.alias("assigned_at"),
+                        _deadline(at).alias("sla_deadline"))
+    online = points_all.filter(F.col("final_staff").isNotNull()).select(
+        "department_id", F.col("final_staff").alias("staff_id"), F.col("final_online").alias("_on"))
+    stamps = orders_all.filter(F.col("final_staff").isNotNull()).select(
+        "department_id", F.col("final_staff").alias("staff_id"), F.col("final_stamp").alias("_st"))
+    staff = (department_staff.join(online, ["department_id", "staff_id"], "left")
+             .join(stamps, ["department_id", "staff_id"], "left").select(*[
+                 F.coalesce(F.col("_on"), F.col(c)).alias(c) if c == "is_online" else
+                 F.when(F.col("_st").isNotNull(), F.timestamp_micros(F.col("_st")).cast("timestamp_ntz"))
+                 .otherwise(F.col(c)).alias(c) if c == "last_assigned_at" else F.col(c)
+                 for c in department_staff.columns]))
     return Run(result=assigned, snapshots={"leads": assign_to_leads(leads, assigned), "department_staff": staff},
                extras={"history": history_rows(assigned, "auto_round_robin_on_login")})
 

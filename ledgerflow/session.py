@@ -50,3 +50,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     path = os.path.join(root, *parts) if parts else root
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several branches read (for example the output of a
+    per-department fold), so the work behind them runs once and survives a lost executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,7 +5,8 @@ agent through stream-static joins) and unioned; ``applyInPandasWithState`` keeps
 the members' presence and rotation stamps, the day's flag counts per agent and the backlog of lead
 ids. Within a micro-batch events are applied in event-time order (memberships first); across
 batches in arrival order. A new lead goes at once to the eligible member assigned longest ago, or
-waits; a login assigns the waiting leads created by then among the agents eligible at that moment.
+waits; a login drains the waiting leads created by then among the agents eligible at that moment,
+lead k of the drain to agent k mod n of those agents ranked by last assignment.
 """
 
 from __future__ import annotations
@@ -105,12 +106,13 @@ def _route(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
             cands = eligible(t)
             if not cands:
                 continue
+            order = sorted(cands, key=lambda c: (stamp.get(c) is not None, stamp.get(c) or 0, int(c)))
             keep, k = [], 0
             for created, lead in sorted(backlog):
                 if created > t:
                     keep.append([created, lead])
                     continue
-                who = pick(cands)
+                who = order[k % len(order)]
                 stamp[who] = t + k
                 k += 1
                 out.append((dep, lead, int(who), t, "auto_round_robin_on_login", int(ev.seq)))

@@ -138,3 +138,59 @@ def test_drain_backlog_only_touches_departments_of_logins(spark):
     got = {r.lead_id: r.assigned_to for r in run.result.collect()}
     assert got == {1: 11, 2: 12}
     assert routing.drain_backlog(leads, staff, flags, "2026-06-30 12:00:00").result.count() == 0
+
+
+def _sequential_drain(changes, staff, leads, flags):
+    """Presence requests applied one at a time; each login drains the department's waiting leads
+    as a backlog drain at that moment: lead k to agent k mod n of the agents ranked by last
+    assignment (never assigned first, then id)."""
+    day_us = 86_400_000_000
+
+    def us(x):
+        return None if x is None or pd.isna(x) else int(pd.Timestamp(x).value // 1000)
+
+    absent = {(r.staff_id, r.flag_date) for r in flags.groupby(["staff_id", "flag_date"]).size()
+              .reset_index(name="n").itertuples() if r.n >= 3}
+    out = {}
+    for dep in staff.department_id.unique():
+        members = staff[staff.department_id == dep]
+        online = {int(r.staff_id): r.is_online is True or r.is_online == 1 for r in members.itertuples()}
+        stamps = {int(r.staff_id): us(r.last_assigned_at) for r in members.itertuples()}
+        waiting = sorted((us(r.created_at), int(r.id)) for r in leads.itertuples()
+                         if pd.isna(r.assigned_to) and r.department_id == dep)
+        evs = changes[changes.department_id == dep].sort_values(["received_at", "request_id"])
+        for ev in evs.itertuples():
+            s, t = int(ev.staff_id), us(ev.received_at)
+            online[s] = bool(ev.is_online)
+            if not ev.is_online:
+                continue
+            day = (dt.date(1970, 1, 1) + dt.timedelta(days=t // day_us))
+            elig = [m for m, on in online.items() if on and (m, day) not in absent]
+            if not elig:
+                continue
+            order = sorted(elig, key=lambda m: (stamps[m] is not None, stamps[m] or 0, m))
+            keep, k = [], 0
+            for created, lead in waiting:
+                if created > t:
+                    keep.append((created, lead))
+                    continue
+                pick = order[k % len(order)]
+                stamps[pick] = t + k
+                k += 1
+                out[lead] = (int(ev.request_id), pick)
+            waiting = keep
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_presence_drain_matches_sequential_model(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    t = {n: read_table(spark, folder, n) for n in ("api_requests", "users", "department_staff", "leads",
+                                                   "agent_red_flags")}
+    run = routing.presence_drain(t["api_requests"], t["users"], t["department_staff"], t["leads"],
+                                 t["agent_red_flags"])
+    got = {r.lead_id: (r.request_id, r.assigned_to) for r in run.result.collect()}
+    changes = routing.presence_changes(t["api_requests"], t["users"], t["department_staff"]).toPandas()
+    want = _sequential_drain(changes, _pandas(folder, "department_staff"), _pandas(folder, "leads"),
+                             _pandas(folder, "agent_red_flags"))
+    assert got == want
