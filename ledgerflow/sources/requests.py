@@ -129,12 +129,18 @@ def _check(field: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def _reason_for(route_col: Column) -> Column:
-    """NULL when the request passes its route's rules, else why it does not."""
+def rejection_reason(route_col: Column, routes: Iterable[str] | None = None) -> Column:
+    """NULL when the request passes its route's rules, else why it does not.
+
+    With ``routes`` only those routes' rules are built, for inputs already limited to them.
+    """
     is_object = F.col(PAYLOAD).isNotNull() & F.ltrim(F.col("body")).startswith("{")
     reason = F.when(~is_object, F.lit("body is not a JSON object"))
     by_route = None
-    for route, rules in ROUTE_RULES.items():
+    wanted = ROUTE_RULES if routes is None else {r: ROUTE_RULES[r] for r in routes if r in ROUTE_RULES}
+    if not wanted:
+        return reason.otherwise(F.lit("unknown route"))
+    for route, rules in wanted.items():
         failure = F.lit(None).cast("string")
         for field, kind in reversed(rules):
             failure = F.when(~_check(field, kind), F.lit(f"{field} missing or not {kind}")).otherwise(failure)
@@ -159,8 +165,9 @@ def distinct_requests(api_requests: DataFrame, routes: Iterable[str] | None = No
 
 def checked_requests(api_requests: DataFrame, routes: Iterable[str] | None = None) -> DataFrame:
     """Distinct requests with the parsed ``payload``, ``accepted`` and ``reason``."""
+    routes = list(routes) if routes is not None else None
     rows = distinct_requests(api_requests, routes).withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
-    rows = rows.withColumn("reason", _reason_for(F.col("route")))
+    rows = rows.withColumn("reason", rejection_reason(F.col("route"), routes))
     return rows.withColumn("accepted", F.col("reason").isNull())
 
 

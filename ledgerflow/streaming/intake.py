@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.plans.leads import ANSWER_FIELDS, KEYWORD_RULES, SAMPLE_LEADGEN_ID, classify, form_lead_fields
-from ledgerflow.sources.requests import PAYLOAD, _reason_for
+from ledgerflow.sources.requests import PAYLOAD, rejection_reason
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
     batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
@@ -43,7 +43,8 @@ def intake_rows(requests: DataFrame, clock: DataFrame | None, delay: str) -> Dat
             F.lit("clock").alias("route"), F.lit(None).cast("bigint").alias("actor_id"), F.lit("{}").alias("body")))
     rows = (rows.withColumn("_t", F.col("received_at").cast("timestamp")).withWatermark("_t", delay)
             .dropDuplicatesWithinWatermark(["request_id"]))
-    rows = rows.withColumn(PAYLOAD, F.expr("try_parse_json(body)")).withColumn("_reason", _reason_for(F.col("route")))
+    rows = (rows.withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
+            .withColumn("_reason", rejection_reason(F.col("route"), ROUTES)))
     first = "$.entry[0].changes[0]"
     event_id = F.expr(f"try_variant_get({PAYLOAD}, '{first}.value.leadgen_id', 'string')")
     is_event = ((F.col("route") == "leads/webhook") & F.col("_reason").isNull()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.plans.routing import ABSENT_AFTER_FLAGS
-from ledgerflow.sources.requests import PAYLOAD, _reason_for, field_value
+from ledgerflow.sources.requests import PAYLOAD, rejection_reason, field_value
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import batch_writer, read_sink, run_folders, stream_table
 
@@ -55,7 +55,8 @@ def router_events(spark: SparkSession, root: str, max_files_per_trigger: int | N
     flag_ev = _event(flags, "flag", 1, F.col("staff_id"), F.datediff("flag_date", F.lit("1970-01-01").cast("date")),
                      F.col("id"), _micros("created_at"), F.lit(None))
     req = stream_table(spark, root, "api_requests", max_files_per_trigger).filter(F.col("route") == "staff/presence")
-    req = req.withColumn(PAYLOAD, F.expr("try_parse_json(body)")).filter(_reason_for(F.col("route")).isNull())
+    req = (req.withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
+           .filter(rejection_reason(F.col("route"), ["staff/presence"]).isNull()))
     req = req.select("request_id", "received_at", field_value("email", "string").alias("email"),
                      field_value("is_online", "boolean").alias("is_online"))
     presence = req.join(users, req["email"] == users["_email"]).join(staff_static, "staff_id")
