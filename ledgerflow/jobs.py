@@ -441,3 +441,17 @@ def stream_customer_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_lead_router(spark: SparkSession, root: str) -> DataFrame:
     return router.stream_lead_router(spark, root)
+
+
+# Sales ledger and record checks ----------------------------------------------------------------
+
+def sales_invoice_register(spark: SparkSession, root: str) -> DataFrame:
+    return registers.sales_invoice_register(_t(spark, root).sales_invoices)
+
+
+def validate_users(spark: SparkSession, root: str) -> DataFrame:
+    return people.validate_users(_t(spark, root).users)
+
+
+def validate_notes(spark: SparkSession, root: str) -> DataFrame:
+    return people.validate_notes(_t(spark, root).lead_notes)

@@ -231,3 +231,35 @@ SELECT id, name FROM departments
 UNION ALL
 SELECT (SELECT COALESCE(MAX(id), 0) FROM departments) + row_number() OVER (ORDER BY ord), name FROM m
 """
+
+
+def _required(columns: Sequence[str]):
+    """Reasons array for the listed text columns that are NULL or blank (white space only)."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(c).isNull() | F.col(c).rlike(r"(?U)^\s*$"), F.lit(f"{c} required")) for c in columns]))
+
+
+def validate_users(users: DataFrame) -> DataFrame:
+    """Staff records split into accepted and rejected: a name and an email are required."""
+    return users.select("id", _required(("name", "email")).alias("reasons")).select(
+        "id", (F.size("reasons") == 0).alias("accepted"), "reasons")
+
+
+def validate_notes(lead_notes: DataFrame) -> DataFrame:
+    """Lead notes split into accepted and rejected: a non-blank remark is required."""
+    return lead_notes.select("id", _required(("remark",)).alias("reasons")).select(
+        "id", (F.size("reasons") == 0).alias("accepted"), "reasons")
+
+
+VALIDATE_USERS_SQL = """
+SELECT id, len(r) = 0 AS accepted, r AS reasons FROM (
+  SELECT id, list_filter([CASE WHEN name IS NULL OR regexp_matches(name, '^\\s*$') THEN 'name required' END,
+                          CASE WHEN email IS NULL OR regexp_matches(email, '^\\s*$') THEN 'email required' END],
+                         lambda x: x IS NOT NULL) AS r FROM users)
+"""
+
+VALIDATE_NOTES_SQL = """
+SELECT id, len(r) = 0 AS accepted, r AS reasons FROM (
+  SELECT id, list_filter([CASE WHEN remark IS NULL OR regexp_matches(remark, '^\\s*$') THEN 'remark required' END],
+                         lambda x: x IS NOT NULL) AS r FROM lead_notes)
+"""

@@ -77,12 +77,15 @@ CASES = {
     "payment_invoice_match": (jobs.payment_invoice_match, monitoring.PAYMENT_INVOICE_MATCH_SQL),
     "lead_source_funnel": (jobs.lead_source_funnel, monitoring.LEAD_SOURCE_FUNNEL_SQL),
     "customer_activity": (jobs.customer_activity, monitoring.CUSTOMER_ACTIVITY_SQL),
+    "sales_invoice_register": (jobs.sales_invoice_register, registers.SALES_INVOICE_REGISTER_SQL),
+    "validate_users": (jobs.validate_users, people.VALIDATE_USERS_SQL),
+    "validate_notes": (jobs.validate_notes, people.VALIDATE_NOTES_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
            "monthly_overview", "customer_ledger", "invoice_register", "approval_queue",
            "rejected_invoices", "payment_register", "customer_page", "quote_page", "lead_list",
-           "due_reminders", "unassigned_social_leads", "assignments_on_day"}
+           "due_reminders", "unassigned_social_leads", "assignments_on_day", "sales_invoice_register"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
