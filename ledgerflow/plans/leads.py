@@ -381,7 +381,7 @@ SELECT department_id, staff_id, last_assigned_at FROM e WHERE rn = 1
 """
 
 
-def department_backlog(leads: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def department_backlog(leads: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Unassigned leads per department, ranked oldest first (by created_at, then id)."""
     rows = leads.filter(F.col("assigned_to").isNull() & F.col("department_id").isNotNull()).select(
         "department_id", "id", "created_at")
