@@ -81,3 +81,20 @@ def test_router_assigns_each_waiting_lead_once_to_a_member(spark, root):
     waiting = {r.id: r.department_id for r in Tables(spark, root).leads.collect()
                if r.assigned_to is None and r.department_id is not None}
     assert all(waiting.get(r.lead_id) == r.department_id for r in rows)
+
+
+def test_landing_stream_lands_each_request_once_across_a_restart(spark, root):
+    from ledgerflow.sources.requests import commands, land_requests
+    from ledgerflow.streaming import landing
+    run = uuid.uuid4().hex
+    folder = split_root(root, 5, upto=2)
+    landing.stream_land_requests(spark, folder, run_id=run, max_files_per_trigger=1)
+    split_root(root, 5, into=folder)
+    got = landing.stream_land_requests(spark, folder, run_id=run, max_files_per_trigger=1)
+    api = Tables(spark, root).api_requests
+    assert got.count() == got.select("request_id").distinct().count()
+    assert_same_rows(spark_rows(got.select("request_id", "route", "received_at", "accepted")),
+                     spark_rows(land_requests(api).select("request_id", "route", "received_at", "accepted")))
+    sink = os.path.join(spark.conf.get("spark.checkpoint.dir"), "streams", "land_requests", run, "sink", "checked")
+    assert_same_rows(spark_rows(landing.landed_commands(spark, sink, "payments/record")),
+                     spark_rows(commands(api, "payments/record")))
