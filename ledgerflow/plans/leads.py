@@ -17,7 +17,7 @@ from ledgerflow.functions.columns import LEAD_AS_OF, LEAD_DAY, day, ts
 from ledgerflow.functions.scope import CHAIRMAN, Viewer, owned_by
 from ledgerflow.operators.ranking import rank_within, time_bucket
 from ledgerflow.plans.registers import keyword_match
-from ledgerflow.sources.requests import PAYLOAD, checked_requests, commands, distinct_requests
+from ledgerflow.sources.requests import PAYLOAD, checked_requests
 
 SAMPLE_LEADGEN_ID = "444444444444"
 SOCIAL_SOURCES = ("Facebook", "Instagram")

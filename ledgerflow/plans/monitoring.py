@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import BILLING_AS_OF, LEAD_AS_OF, MONEY, day, sum0, ts, zero
+from ledgerflow.functions.columns import BILLING_AS_OF, LEAD_AS_OF, MONEY, day, ts, zero
 from ledgerflow.plans.dashboard import approved_per_customer
 from ledgerflow.plans.leads import SLA_MINUTES, sla_breaches
 

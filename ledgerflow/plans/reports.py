@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import (
-    BILLING_AS_OF, MONEY, MONEY_SUM, blank_to, day, iso_date, round_half_up_whole, sum0, zero)
+    BILLING_AS_OF, MONEY, blank_to, day, iso_date, round_half_up_whole, sum0, zero)
 from ledgerflow.functions.scope import CHAIRMAN, Viewer, scoped
 
 # Sales-ledger statuses that are not open receivables; any other text (Sent, Overdue, ...) is open.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.ledger import approval_postings, posted_customer_totals
-from ledgerflow.sources.requests import COMMAND_FIELDS, PAYLOAD, rejection_reason, field_value
+from ledgerflow.sources.requests import PAYLOAD, field_value, rejection_reason
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import path_exists, run_folders, stream_table
 
@@ -32,7 +32,6 @@ def decision_stream(requests: DataFrame, delay: str = "2 days") -> DataFrame:
             .dropDuplicatesWithinWatermark(["request_id"]))
     rows = (rows.withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
             .filter(rejection_reason(F.col("route"), ROUTES).isNull()))
-    assert COMMAND_FIELDS["invoices/approve"] == (("invoice_id", "bigint"),)
     return rows.select("request_id", field_value("invoice_id", "bigint").alias("invoice_id"),
                        F.substring_index("route", "/", -1).alias("action"))
 
