@@ -26,7 +26,6 @@ def paginate(df: DataFrame, order: Sequence[Column], page: int = 1, limit: int =
     rows = df.orderBy(*order).offset(start).limit(limit)
     local = F.row_number().over(Window.orderBy(*order))
     pos = (local + F.lit(start)) if overall_pos else local
-    rows = rows.withColumn(pos_col, pos.cast("bigint"))
-    totals = df.agg(F.count(F.lit(1)).alias("total")).withColumn(
-        "pages", F.ceil(F.col("total") / F.lit(limit)).cast("bigint"))
-    return rows.crossJoin(totals)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return rows.select("*", pos.cast("bigint").alias(pos_col), total.alias("total"),
+                       F.ceil(total / F.lit(limit)).cast("bigint").alias("pages"))

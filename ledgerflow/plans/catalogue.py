@@ -37,9 +37,10 @@ def item_stats(items: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row: items, Active items, the Approved invoice total and the most sold service."""
     counts = items.agg(F.count(F.lit(1)).alias("total_items"),
                        F.count_if(F.col("status") == "Active").alias("active_items"))
-    approved = invoices.agg(sum0(F.when(F.col("status") == "Approved", F.col("total_amount"))).alias("total_amount"))
-    best = most_sold_service(invoices)
-    return counts.crossJoin(approved).crossJoin(best)
+    approved = invoices.agg(sum0(F.when(F.col("status") == "Approved", F.col("total_amount"))))
+    best = most_sold_service(invoices).select(F.struct("most_sold", "count")).scalar()
+    return counts.select("total_items", "active_items", approved.scalar().alias("total_amount"),
+                         best["most_sold"].alias("most_sold"), best["count"].alias("count"))
 
 
 def price_list(items: DataFrame) -> DataFrame:

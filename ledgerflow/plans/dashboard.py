@@ -64,17 +64,17 @@ def dashboard_kpis(customers: DataFrame, invoices: DataFrame, viewer: Viewer = C
     """One row: visible customers and invoices, received on Approved invoices, pending balances.
 
     Pending is the sum of positive balances of each customer's latest visible Approved invoice.
+    Each figure is its own global aggregate, attached as a scalar subquery.
     """
     inv = scoped(invoices, viewer)
-    cust = scoped(customers, viewer).agg(F.count(F.lit(1)).alias("total_customers"))
     approved = F.col("status") == "Approved"
-    inv_totals = inv.agg(F.count(F.lit(1)).alias("total_invoices"),
-                         sum0(F.when(approved, F.col("paid_amount"))).alias("payments_received"))
     latest = (inv.filter(approved).groupBy("customer_id")
               .agg(F.max_by("balance_amount", "id").alias("b")))
-    pending = latest.agg(sum0(F.when(F.col("b") > 0, F.col("b"))).alias("pending_amount"))
-    return cust.crossJoin(inv_totals).crossJoin(pending).select(
-        "total_customers", "total_invoices", "payments_received", "pending_amount")
+    return scoped(customers, viewer).agg(F.count(F.lit(1)).alias("total_customers")).select(
+        "total_customers",
+        inv.agg(F.count(F.lit(1))).scalar().alias("total_invoices"),
+        inv.agg(sum0(F.when(approved, F.col("paid_amount")))).scalar().alias("payments_received"),
+        latest.agg(sum0(F.when(F.col("b") > 0, F.col("b")))).scalar().alias("pending_amount"))
 
 
 DASHBOARD_KPIS_SQL = """

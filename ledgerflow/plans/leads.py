@@ -2,8 +2,8 @@
 
 Form answers are arrays inside each request; names, phones and emails are picked with
 higher-order functions (``filter``, ``transform``, ``get``) on the JVM, so intake never leaves
-the executors' code-generated path. Keyword rules form a one-row frame that is joined to every
-lead, which is the only nested-loop join here and is safe because that side has exactly one row.
+the executors' code-generated path. The keyword rules are one array value, computed once as a
+scalar subquery and attached to every lead, so no join is needed to apply them.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def classify(rows: DataFrame, departments: DataFrame, source: Column, service_ty
     text = F.concat(F.lower(F.coalesce(service_type, F.lit(""))), F.lit(" "),
                     F.lower(F.coalesce(remark, F.lit(""))))
     by_name = departments.select(F.col("name").alias("_dep_name"), F.col("id").alias("_dep_by_name"))
-    j = (rows.crossJoin(F.broadcast(rules_frame(departments, rules)))
+    j = (rows.withColumn("_rules", rules_frame(departments, rules).select("_rules").scalar())
          .join(F.broadcast(by_name), service_type == F.col("_dep_name"), "left"))
     dep = F.when(source.isin(*SOCIAL_SOURCES), keyword_department(text)).otherwise(F.col("_dep_by_name"))
     return j.withColumn("department_id", dep).drop("_rules", "_dep_name", "_dep_by_name")

@@ -153,9 +153,8 @@ def seed_departments(departments: DataFrame, names: Sequence[str] = SEED_DEPARTM
     wanted_names = list(dict.fromkeys(names))
     wanted = spark.createDataFrame([(i, n) for i, n in enumerate(wanted_names)], "ord int, name string")
     missing = wanted.join(departments.select("name"), "name", "left_anti")
-    top = departments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    added = (missing.crossJoin(top)
-             .withColumn("id", F.col("_top") + F.row_number().over(Window.orderBy("ord")))
+    top = departments.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    added = (missing.withColumn("id", top + F.row_number().over(Window.orderBy("ord")))
              .select("id", "name"))
     return departments.select("id", "name").unionByName(added).orderBy("id")
 

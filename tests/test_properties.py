@@ -87,6 +87,6 @@ def test_plan_stays_in_the_jvm(spark, small_root, name):
     df = getattr(jobs, name)(spark, small_root)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_FOLDS:
         assert "FlatMapGroupsInPandas" not in plan and "FlatMapCoGroupsInPandas" not in plan
