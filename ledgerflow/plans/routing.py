@@ -25,7 +25,7 @@ from ledgerflow.operators.asof import next_event
 from ledgerflow.operators.ranking import id_bucket, rank_within, time_bucket
 from ledgerflow.plans.leads import SLA_MINUTES, department_backlog, eligible_agents, sla_breaches
 from ledgerflow.plans.ledger import Run
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.requests import commands
 
 ABSENT_AFTER_FLAGS = 3
@@ -237,6 +237,7 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
     its flags on the day reach three, counting this sweep's) is computed up front with a
     partitioned rank; then the rotation is folded per department.
     """
+    ship_package(leads.sparkSession)
     at = ts(as_of)
     today = F.to_date(at)
     breaches = sla_breaches(leads, lead_notes, as_of).select(
@@ -356,6 +357,7 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
     do. Each lead is matched to the first drain at or after its creation with a bucketed as-of
     join, ranked within its drain, and given agent ``rank mod n`` of that drain's rotation.
     """
+    ship_package(leads.sparkSession)
     changes = presence_changes(api_requests, users, department_staff)
     null_long = F.lit(None).cast("bigint")
     events = changes.select("department_id", F.lit("event").alias("kind"), F.col("staff_id").alias("a"),

@@ -60,3 +60,34 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerflow`` importable on the executors' Python workers, once per application.
+
+    The pandas folds run this package's functions on executors; their Python may not have the
+    package installed, so it is zipped into the shared folder and added with ``addPyFile``, as
+    ``spark-submit --py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerflow-code-") if sc.master.startswith("local") else shared_dir(
+        spark, "code", app)
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "ledgerflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.plans.leads import ANSWER_FIELDS, KEYWORD_RULES, SAMPLE_LEADGEN_ID, classify, form_lead_fields
 from ledgerflow.sources.requests import PAYLOAD, rejection_reason
+from ledgerflow.session import ship_package
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
     batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
@@ -119,6 +120,7 @@ def stream_lead_intake(spark: SparkSession, root: str, delay: str = "2 days", ru
     run that will be resumed with more requests leaves it out. The same ``run_id`` resumes a stopped
     run from its checkpoint.
     """
+    ship_package(spark)
     checkpoint, sink = run_folders(spark, "lead_intake", run_id)
     departments = read_table(spark, root, "departments")
     requests = stream_table(spark, root, "api_requests", max_files_per_trigger)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.plans.routing import ABSENT_AFTER_FLAGS
 from ledgerflow.sources.requests import PAYLOAD, rejection_reason, field_value
+from ledgerflow.session import ship_package
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import batch_writer, read_sink, run_folders, stream_table
 
@@ -145,6 +146,7 @@ def _as_rows(batch: DataFrame) -> DataFrame:
 def stream_lead_router(spark: SparkSession, root: str, run_id: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Route the tables' events as streams and return every assignment made."""
+    ship_package(spark)
     checkpoint, sink = run_folders(spark, "lead_router", run_id)
     q = (routed(router_events(spark, root, max_files_per_trigger)).writeStream.foreachBatch(batch_writer(sink, _as_rows))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
