@@ -22,8 +22,9 @@ def zero(dtype: str = MONEY_SUM) -> Column:
 
 
 def sum0(c: str | Column, dtype: str = MONEY_SUM) -> Column:
-    """Sum that is 0 rather than NULL when nothing adds to it."""
-    return F.coalesce(F.sum(col_or(c)), zero(dtype))
+    """Sum that is 0 rather than NULL when nothing adds to it, as ``dtype`` (money sums stay
+    decimal(22,2) even when they add up sums)."""
+    return F.coalesce(F.sum(col_or(c)), zero(dtype)).cast(dtype)
 
 
 def blank_to(c: str | Column, default: str) -> Column:

@@ -115,8 +115,8 @@ def posted_customer_totals(customers: DataFrame, postings: DataFrame) -> DataFra
     p = postings.withColumnRenamed("customer_id", "_key")
     j = customers.join(p, customers["id"].cast("string") == p["_key"], "inner")
     return j.select(F.col("id").alias("customer_id"),
-                    (F.col("outstanding") + F.col("add_outstanding")).alias("outstanding"),
-                    (F.col("total_payments") + F.col("add_payments")).alias("total_payments"),
+                    (F.col("outstanding") + F.col("add_outstanding")).cast("decimal(22,2)").alias("outstanding"),
+                    (F.col("total_payments") + F.col("add_payments")).cast("decimal(22,2)").alias("total_payments"),
                     F.col("last_date").alias("last_transaction"), "approvals")
 
 
