@@ -209,13 +209,42 @@ SELECT request_id, route, received_at, accepted FROM checked
 """
 
 
-def commands(api_requests: DataFrame, route: str, keep_payload: bool = False) -> DataFrame:
+class Landed:
+    """Command tables already landed by ``write_landing`` under one folder.
+
+    Jobs that take the request log accept this in its place, so a deployment parses each request
+    once and every job reads narrow typed columns of the routes it needs.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def commands(self, route: str) -> DataFrame:
+        path = f"{self.folder}/commands/{route.replace('/', '_')}"
+        schema = ", ".join(["request_id bigint", "received_at timestamp_ntz", "actor_id bigint"]
+                           + [f"{n} {t}" for n, t in COMMAND_FIELDS[route]])
+        return self.spark.read.schema(schema).parquet(path)
+
+    def checked(self, route: str) -> DataFrame:
+        """Landed requests of one route with acceptance, reason, body and parsed payload."""
+        rows = self.spark.read.parquet(f"{self.folder}/checked").filter(F.col("route") == route)
+        return rows.withColumn(PAYLOAD, F.expr("try_parse_json(payload_json)"))
+
+
+def commands(api_requests, route: str, keep_payload: bool = False) -> DataFrame:
     """Accepted requests of one route as a typed table.
 
-    Columns: ``request_id``, ``received_at``, ``actor_id`` and the route's fields
-    (``COMMAND_FIELDS``); ``payload`` and ``body`` too when asked, for key-presence checks.
+    ``api_requests`` is the raw request log or a ``Landed`` folder. Columns: ``request_id``,
+    ``received_at``, ``actor_id`` and the route's fields (``COMMAND_FIELDS``); ``payload`` and
+    ``body`` too when asked, for key-presence checks.
     """
-    rows = checked_requests(api_requests, [route]).filter(F.col("accepted"))
+    if isinstance(api_requests, Landed):
+        if not keep_payload:
+            return api_requests.commands(route)
+        rows = api_requests.checked(route).filter(F.col("accepted"))
+    else:
+        rows = checked_requests(api_requests, [route]).filter(F.col("accepted"))
     fields = [field_value(name, dtype).alias(name) for name, dtype in COMMAND_FIELDS[route]]
     extra = [F.col(PAYLOAD), F.col("body")] if keep_payload else []
     return rows.select("request_id", "received_at", "actor_id", *fields, *extra)

@@ -311,3 +311,24 @@ def test_run_writes_snapshots_to_a_new_folder(spark, root, tmp_path):
     assert nxt.filter(F.col("status") == "Void").count() >= run.result.count()
     with _pytest.raises(ValueError):
         run.write(root, input_root=root)
+
+
+def test_transitions_read_landed_command_tables(spark, root, tmp_path):
+    from ledgerflow.plans import routing
+    from ledgerflow.sources.requests import Landed, write_landing
+    from ledgerflow.sources.tables import Tables
+    t = Tables(spark, root)
+    write_landing(t.api_requests, str(tmp_path))
+    landed = Landed(spark, str(tmp_path))
+    from tests.compare import assert_same_rows, spark_rows
+    pairs = [
+        (ledger.invoice_approval_run(landed, t.invoices, t.customers).result,
+         ledger.invoice_approval_run(t.api_requests, t.invoices, t.customers).result),
+        (ledger.payment_settlement_run(landed, t.payments, t.invoices).result,
+         ledger.payment_settlement_run(t.api_requests, t.payments, t.invoices).result),
+        (people.patch_employees(landed, t.users).result, people.patch_employees(t.api_requests, t.users).result),
+        (routing.manual_assignment_run(landed, t.leads, t.department_staff, t.agent_red_flags).result,
+         routing.manual_assignment_run(t.api_requests, t.leads, t.department_staff, t.agent_red_flags).result),
+    ]
+    for got, want in pairs:
+        assert_same_rows(spark_rows(got), spark_rows(want))
