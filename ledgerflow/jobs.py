@@ -455,3 +455,12 @@ def validate_users(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_notes(spark: SparkSession, root: str) -> DataFrame:
     return people.validate_notes(_t(spark, root).lead_notes)
+
+
+def quote_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    return reports.quote_pipeline(_t(spark, root).quotes)
+
+
+def consultant_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.consultant_aging(t.invoices, t.users)

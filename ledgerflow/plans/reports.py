@@ -273,3 +273,61 @@ WHERE p.amount_received > 0
 ORDER BY p.paid_date DESC NULLS FIRST, p.id DESC
 """
 
+
+
+def quote_pipeline(quotes: DataFrame) -> DataFrame:
+    """Per salesperson as stored: quotes, how many are Draft, Sent, Accepted and Expired (exact
+    case), the quoted and accepted amounts, and the share of quotes accepted (NULL with none)."""
+    s = F.col("status")
+    agg = (quotes.groupBy("salesperson")
+           .agg(F.count(F.lit(1)).alias("quotes"), F.count_if(s == "Draft").alias("draft"),
+                F.count_if(s == "Sent").alias("sent"), F.count_if(s == "Accepted").alias("accepted"),
+                F.count_if(s == "Expired").alias("expired"), sum0("total_amount").alias("quoted_amount"),
+                sum0(F.when(s == "Accepted", F.col("total_amount"))).alias("accepted_amount")))
+    rate = F.round(F.col("accepted").cast("decimal(20,0)") / F.col("quotes"), 4).cast("decimal(5,4)")
+    return agg.withColumn("acceptance_rate", rate).orderBy(F.desc("quoted_amount"), F.asc_nulls_first("salesperson"))
+
+
+QUOTE_PIPELINE_SQL = """
+SELECT salesperson, COUNT(*) AS quotes, COUNT(*) FILTER (WHERE status = 'Draft') AS draft,
+  COUNT(*) FILTER (WHERE status = 'Sent') AS sent, COUNT(*) FILTER (WHERE status = 'Accepted') AS accepted,
+  COUNT(*) FILTER (WHERE status = 'Expired') AS expired,
+  COALESCE(SUM(total_amount), 0)::DECIMAL(22,2) AS quoted_amount,
+  COALESCE(SUM(total_amount) FILTER (WHERE status = 'Accepted'), 0)::DECIMAL(22,2) AS accepted_amount,
+  round(COUNT(*) FILTER (WHERE status = 'Accepted')::DECIMAL(20,0) / COUNT(*), 4)::DECIMAL(5,4) AS acceptance_rate
+FROM quotes GROUP BY salesperson
+"""
+
+
+def consultant_aging(invoices: DataFrame, users: DataFrame, as_of: str = BILLING_AS_OF) -> DataFrame:
+    """Receivables of the approval ledger per sales consultant: the balance of Approved invoices
+    with a positive balance, by days past due (not yet due, 1-30, 31-60, over 60; no due date
+    counts only in the total). Consultants are the invoices' creators, named from the staff table."""
+    overdue = F.datediff(day(as_of), F.col("due_date"))
+    bal = F.col("balance_amount")
+    open_rows = invoices.filter((F.col("status") == "Approved") & (bal > 0))
+    per = (open_rows.groupBy("created_by")
+           .agg(F.count(F.lit(1)).alias("invoices"),
+                sum0(F.when(overdue <= 0, bal)).alias("current"),
+                sum0(F.when(overdue.between(1, 30), bal)).alias("days30"),
+                sum0(F.when(overdue.between(31, 60), bal)).alias("days60"),
+                sum0(F.when(overdue > 60, bal)).alias("days90"),
+                sum0(bal).alias("total")))
+    names = users.select(F.col("id").alias("_uid"), F.col("name").alias("consultant"))
+    return (per.join(names, per["created_by"] == names["_uid"], "left")
+            .select(F.col("created_by").alias("user_id"), "consultant", "invoices", "current", "days30", "days60",
+                    "days90", "total")
+            .orderBy(F.desc("total"), F.asc_nulls_first("user_id")))
+
+
+CONSULTANT_AGING_SQL = """
+SELECT i.created_by AS user_id, u.name AS consultant, COUNT(*) AS invoices,
+  COALESCE(SUM(balance_amount) FILTER (WHERE DATE '2026-07-01' - due_date <= 0), 0)::DECIMAL(22,2) AS "current",
+  COALESCE(SUM(balance_amount) FILTER (WHERE DATE '2026-07-01' - due_date BETWEEN 1 AND 30), 0)::DECIMAL(22,2) AS days30,
+  COALESCE(SUM(balance_amount) FILTER (WHERE DATE '2026-07-01' - due_date BETWEEN 31 AND 60), 0)::DECIMAL(22,2) AS days60,
+  COALESCE(SUM(balance_amount) FILTER (WHERE DATE '2026-07-01' - due_date > 60), 0)::DECIMAL(22,2) AS days90,
+  COALESCE(SUM(balance_amount), 0)::DECIMAL(22,2) AS total
+FROM invoices i LEFT JOIN users u ON u.id = i.created_by
+WHERE i.status = 'Approved' AND i.balance_amount > 0
+GROUP BY i.created_by, u.id, u.name
+"""

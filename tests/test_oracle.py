@@ -80,6 +80,8 @@ CASES = {
     "sales_invoice_register": (jobs.sales_invoice_register, registers.SALES_INVOICE_REGISTER_SQL),
     "validate_users": (jobs.validate_users, people.VALIDATE_USERS_SQL),
     "validate_notes": (jobs.validate_notes, people.VALIDATE_NOTES_SQL),
+    "quote_pipeline": (jobs.quote_pipeline, reports.QUOTE_PIPELINE_SQL),
+    "consultant_aging": (jobs.consultant_aging, reports.CONSULTANT_AGING_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
