@@ -285,7 +285,8 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
               .groupBy("department_id", F.col("new_assignee").alias("staff_id"))
               .agg(F.max("new_stamp").alias("_s")))
     staff = department_staff.join(stamps, ["department_id", "staff_id"], "left").select(*[
-        F.when(F.col("_s").isNotNull(), F.timestamp_micros(F.col("_s")).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
+        F.when(F.col("_s").isNotNull(), F.timestamp_micros(F.col("_s")).cast("timestamp_ntz"))
+        .otherwise(F.col(c)).alias(c)
         if c == "last_assigned_at" else F.col(c) for c in department_staff.columns])
     return Run(result=result, snapshots={"leads": nxt, "department_staff": staff},
                extras={"red_flags": flags, "history": history_rows(moved, "auto_shuffle_sla_breach"),

@@ -148,7 +148,8 @@ def stream_lead_router(spark: SparkSession, root: str, run_id: str | None = None
     """Route the tables' events as streams and return every assignment made."""
     ship_package(spark)
     checkpoint, sink = run_folders(spark, "lead_router", run_id)
-    q = (routed(router_events(spark, root, max_files_per_trigger)).writeStream.foreachBatch(batch_writer(sink, _as_rows))
+    events = router_events(spark, root, max_files_per_trigger)
+    q = (routed(events).writeStream.foreachBatch(batch_writer(sink, _as_rows))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_sink(spark, sink, OUTPUT)
