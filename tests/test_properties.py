@@ -90,3 +90,18 @@ def test_plan_stays_in_the_jvm(spark, small_root, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_FOLDS:
         assert "FlatMapGroupsInPandas" not in plan and "FlatMapCoGroupsInPandas" not in plan
+
+
+@SETTINGS
+@given(n=st.integers(0, 60), page=st.integers(1, 5), limit=st.integers(1, 12))
+def test_paginate_matches_slicing(spark, n, page, limit):
+    from ledgerflow.operators.paging import paginate
+    data = [(i, BASE + dt.timedelta(minutes=(i * 7) % 13)) for i in range(n)]
+    df = spark.createDataFrame(data, "id long, t timestamp_ntz")
+    got = paginate(df, [F.desc("t"), F.desc("id")], page, limit, overall_pos=True).collect()
+    ordered = sorted(data, key=lambda r: (r[1], r[0]), reverse=True)
+    want = ordered[(page - 1) * limit: page * limit]
+    assert [r.id for r in sorted(got, key=lambda r: r.pos)] == [w[0] for w in want]
+    assert [r.pos for r in sorted(got, key=lambda r: r.pos)] == list(range((page - 1) * limit + 1,
+                                                                          (page - 1) * limit + len(want) + 1))
+    assert all(r.total == n and r.pages == -(-n // limit) for r in got)
