@@ -464,3 +464,8 @@ def quote_pipeline(spark: SparkSession, root: str) -> DataFrame:
 def consultant_aging(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reports.consultant_aging(t.invoices, t.users)
+
+
+def sync_memberships(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return people.sync_memberships(t.users, t.departments, t.department_staff).result

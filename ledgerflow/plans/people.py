@@ -262,3 +262,34 @@ SELECT id, len(r) = 0 AS accepted, r AS reasons FROM (
   SELECT id, list_filter([CASE WHEN remark IS NULL OR regexp_matches(remark, '^\\s*$') THEN 'remark required' END],
                          lambda x: x IS NOT NULL) AS r FROM lead_notes)
 """
+
+
+def sync_memberships(users: DataFrame, departments: DataFrame, department_staff: DataFrame) -> Run:
+    """Give every staff member a membership in the department their record names, if absent.
+
+    An idempotent insert on the unique (department_id, staff_id): existing memberships are kept as
+    they are, new ones start offline and never assigned, with ids after the highest existing one.
+    Running it again on its own output adds nothing.
+    """
+    wanted = (users.filter(F.col("department").isNotNull())
+              .join(departments.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
+                    "department")
+              .select("department_id", F.col("id").alias("staff_id")).distinct())
+    new = wanted.join(department_staff.select("department_id", "staff_id"), ["department_id", "staff_id"],
+                      "left_anti")
+    ranked = rank_within(new, [], [F.asc("department_id"), F.asc("staff_id")], id_bucket("department_id", 1),
+                         "_rank")
+    top = department_staff.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    added = ranked.select((top + F.col("_rank")).alias("id"), "department_id", "staff_id",
+                          F.lit(None).cast("timestamp_ntz").alias("last_assigned_at"),
+                          F.lit(False).alias("is_online"))
+    return Run(result=added.select("id", "department_id", "staff_id"),
+               snapshots={"department_staff": department_staff.unionByName(added)})
+
+
+SYNC_MEMBERSHIPS_SQL = """
+WITH w AS (SELECT DISTINCT d.id AS department_id, u.id AS staff_id FROM users u JOIN departments d ON d.name = u.department),
+n AS (SELECT * FROM w WHERE (department_id, staff_id) NOT IN (SELECT (department_id, staff_id) FROM department_staff))
+SELECT (SELECT COALESCE(MAX(id), 0) FROM department_staff) + row_number() OVER (ORDER BY department_id, staff_id) AS id,
+  department_id, staff_id FROM n
+"""

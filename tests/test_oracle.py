@@ -82,6 +82,7 @@ CASES = {
     "validate_notes": (jobs.validate_notes, people.VALIDATE_NOTES_SQL),
     "quote_pipeline": (jobs.quote_pipeline, reports.QUOTE_PIPELINE_SQL),
     "consultant_aging": (jobs.consultant_aging, reports.CONSULTANT_AGING_SQL),
+    "sync_memberships": (jobs.sync_memberships, people.SYNC_MEMBERSHIPS_SQL),
 }
 
 ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",

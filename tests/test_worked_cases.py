@@ -332,3 +332,13 @@ def test_transitions_read_landed_command_tables(spark, root, tmp_path):
     ]
     for got, want in pairs:
         assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_membership_sync_is_idempotent(spark, root):
+    from ledgerflow.sources.tables import Tables
+    t = Tables(spark, root)
+    first = people.sync_memberships(t.users, t.departments, t.department_staff)
+    again = people.sync_memberships(t.users, t.departments, first.snapshots["department_staff"])
+    assert again.result.count() == 0
+    snap = first.snapshots["department_staff"]
+    assert snap.select("department_id", "staff_id").distinct().count() == snap.count()
