@@ -241,3 +241,15 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
         .alias("component_id"))
+
+
+def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of linked texts, with all its columns.
+
+    Rows are told apart by a hash of ``doc_id`` and ``text``, so repeated or missing ids do no harm; of rows
+    equal in both, one stays. Texts without words are never copies of each other.
+    """
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    groups = jaccard_components(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

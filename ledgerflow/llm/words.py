@@ -76,6 +76,12 @@ class WordReader:
             yield self._split(row, data[offsets[row]:offsets[upto]], offsets[row:upto + 1] - offsets[row])
             row = upto
 
+    def hash_spans(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the non-empty spans ``starts[i]:ends[i]``: equal spans get equal hashes wherever they lie."""
+        sums = np.zeros(len(text) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUE[text] * self.up[:len(text)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * self.down[starts])
+
     def _split(self, first_row: int, text: np.ndarray, offsets: np.ndarray) -> Words:
         n = len(text)
         if n > len(self.up):
@@ -91,9 +97,7 @@ class WordReader:
         lasts = offsets[1:][offsets[1:] > offsets[:-1]] - 1
         finishes[lasts] = inside[lasts]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[_FOLD[text] if self.fold else text] * self.up[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.down[np.minimum(starts, max(n - 1, 0))])
+        hashes = self.hash_spans(_FOLD[text] if self.fold else text, starts, ends)
         return Words(first_row, text, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
