@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing)
+    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing, timesheets)
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming import balances, intake, router, sla
@@ -469,3 +469,32 @@ def consultant_aging(spark: SparkSession, root: str) -> DataFrame:
 def sync_memberships(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return people.sync_memberships(t.users, t.departments, t.department_staff).result
+
+
+# Projects, expenses and notices ------------------------------------------------------------------
+
+def sales_by_item_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sales_by_item_lines(_t(spark, root).invoices)
+
+
+def monthly_expenses(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.monthly_expenses(_t(spark, root).expenses)
+
+
+def new_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return leads.new_assignments(t.lead_assignment_history, t.leads).result
+
+
+def project_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return timesheets.project_list(t.projects, t.customers)
+
+
+def time_log_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return timesheets.time_log_list(t.projects, t.customers)
+
+
+def time_stats(spark: SparkSession, root: str) -> DataFrame:
+    return timesheets.time_stats(_t(spark, root).projects)

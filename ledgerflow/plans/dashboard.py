@@ -122,6 +122,29 @@ GROUP BY m.month_num ORDER BY m.month_num
 """
 
 
+def monthly_expenses(expenses: DataFrame, year: int | None = None) -> DataFrame:
+    """Twelve zero-filled months of expenses; rows without a number are requests, not expenses yet."""
+    year = int(BILLING_AS_OF[:4]) if year is None else year
+    d = F.col("date")
+    per_month = (expenses.filter(F.col("expense_no").isNotNull() & d.between(
+        F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))))
+        .groupBy(F.month(d).alias("m")).agg(F.sum("amount").alias("e")))
+    spine = expenses.sparkSession.createDataFrame(
+        [(i + 1, name) for i, name in enumerate(MONTH_NAMES)], "month_num int, month string")
+    return (F.broadcast(spine).join(per_month, F.col("month_num") == F.col("m"), "left")
+            .select("month_num", "month", F.coalesce("e", zero()).cast("decimal(22,2)").alias("expenses"))
+            .orderBy("month_num"))
+
+
+MONTHLY_EXPENSES_SQL = """
+SELECT m.month_num::INT AS month_num, strftime(make_date(2026, m.month_num::INT, 1), '%b') AS month,
+  COALESCE(SUM(e.amount), 0)::DECIMAL(22,2) AS expenses
+FROM range(1, 13) m(month_num)
+LEFT JOIN expenses e ON e.expense_no IS NOT NULL AND year(e.date) = 2026 AND month(e.date) = m.month_num
+GROUP BY m.month_num ORDER BY m.month_num
+"""
+
+
 def yearly_totals(invoices: DataFrame, viewer: Viewer = CHAIRMAN, year: int | None = None) -> DataFrame:
     """The year's totals of the monthly overview's two series."""
     months = monthly_overview(invoices, viewer, year)

@@ -17,6 +17,7 @@ from ledgerflow.functions.columns import LEAD_AS_OF, LEAD_DAY, day, ts
 from ledgerflow.functions.scope import CHAIRMAN, Viewer, owned_by
 from ledgerflow.operators.ranking import rank_within, time_bucket
 from ledgerflow.plans.registers import keyword_match
+from ledgerflow.plans.ledger import Run
 from ledgerflow.sources.requests import PAYLOAD, checked_requests
 
 SAMPLE_LEADGEN_ID = "444444444444"
@@ -150,7 +151,8 @@ def classify(rows: DataFrame, departments: DataFrame, source: Column, service_ty
     """Add ``department_id``: keyword rules for ad leads, exact department name for the others."""
     text = F.concat(F.lower(F.coalesce(service_type, F.lit(""))), F.lit(" "),
                     F.lower(F.coalesce(remark, F.lit(""))))
-    by_name = departments.select(F.col("name").alias("_dep_name"), F.col("id").alias("_dep_by_name"))
+    # Departments that share a name count as the one with the lowest id.
+    by_name = departments.groupBy(F.col("name").alias("_dep_name")).agg(F.min("id").alias("_dep_by_name"))
     j = (rows.withColumn("_rules", rules_frame(departments, rules).select("_rules").scalar())
          .join(F.broadcast(by_name), service_type == F.col("_dep_name"), "left"))
     dep = F.when(source.isin(*SOCIAL_SOURCES), keyword_department(text)).otherwise(F.col("_dep_by_name"))
@@ -429,3 +431,29 @@ def lead_intake_run(api_requests: DataFrame, departments: DataFrame, rules=KEYWO
     classified = classify(leads, departments, F.col("source"), F.col("form_name"), F.col("last_remark"), rules)
     return classified.select("leadgen_id", "lead_name", "contact_number", "email", "last_remark", "source",
                              F.lit("New").alias("status"), "department_id")
+
+
+def new_assignments(history: DataFrame, leads: DataFrame) -> Run:
+    """Hand-overs whose notice the agent has not confirmed, after applying the confirmations received.
+
+    Only the agent a lead was handed to can confirm. The next ``lead_assignment_history`` has the confirmed
+    notices marked and their receipts cleared.
+    """
+    confirmed = F.exists("receipts", lambda r: r["actor_id"] == F.col("assigned_to"))
+    after = history.withColumn("notified", F.coalesce("notified", F.lit(False)) | F.coalesce(confirmed, F.lit(False)))
+    names = leads.select(F.col("id").alias("_lead"), "lead_name")
+    rows = (after.filter(~F.col("notified")).join(names, F.col("lead_id") == F.col("_lead"))
+            .select(F.col("id").alias("history_id"), F.col("assigned_to").alias("staff_id"), "lead_id", "lead_name",
+                    "reason", "assigned_date")
+            .orderBy("staff_id", "assigned_date", "history_id"))
+    cleared = F.array().cast(history.schema["receipts"].dataType)
+    return Run(rows, {"lead_assignment_history": after.withColumn("receipts", cleared)})
+
+
+NEW_ASSIGNMENTS_SQL = """
+SELECT h.id AS history_id, h.assigned_to AS staff_id, h.lead_id, l.lead_name, h.reason, h.assigned_date
+FROM lead_assignment_history h JOIN leads l ON l.id = h.lead_id
+WHERE NOT COALESCE(h.notified, false)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(h.receipts) AS r) WHERE r.actor_id = h.assigned_to)
+ORDER BY staff_id, h.assigned_date, history_id
+"""

@@ -26,8 +26,8 @@ def lead_response_times(leads: DataFrame, lead_notes: DataFrame) -> DataFrame:
     first = (assigned.select("id", "assigned_to", "assigned_at").join(notes, cond, "inner")
              .groupBy(F.col("id").alias("_fid")).agg(F.min("_nt").alias("first_response_at")))
     j = assigned.join(first, assigned["id"] == first["_fid"], "left")
-    seconds = F.floor((F.unix_micros(F.col("first_response_at").cast("timestamp"))
-                       - F.unix_micros(F.col("assigned_at").cast("timestamp"))) / F.lit(1_000_000)).cast("bigint")
+    # The difference of two zoneless times: no clock change of the session's zone falls into it.
+    seconds = (F.col("first_response_at") - F.col("assigned_at")).cast("interval second").cast("bigint")
     deadline = F.col("assigned_at") + F.expr(f"INTERVAL {SLA_MINUTES} MINUTES")
     return j.select("id", "assigned_to", "department_id", "first_response_at",
                     seconds.alias("response_seconds"),

@@ -77,6 +77,33 @@ ORDER BY amount DESC, item
 """
 
 
+def sales_by_item_lines(invoices: DataFrame, viewer: Viewer = CHAIRMAN) -> DataFrame:
+    """Lines, invoices, quantity and amount per trimmed line service ('Other' when blank), every status.
+
+    Lines are summed per invoice and service first, so that counting invoices needs no distinct pass over
+    all lines.
+    """
+    item = F.coalesce(F.nullif(F.trim("service"), F.lit("")), F.lit("Other"))
+    per_invoice = (scoped(invoices, viewer).select("id", F.inline("items"))
+                   .groupBy("id", item.alias("item"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q"), F.sum("amount").alias("a")))
+    agg = per_invoice.groupBy("item").agg(
+        F.sum("n").alias("lines"), F.count_distinct("id").alias("invoices"), sum0("q").alias("quantity"), sum0("a").alias("amount"))
+    price = F.when(F.col("quantity") > 0, round_half_up_whole(F.col("amount") / F.nullif("quantity", F.lit(0)))).otherwise(0)
+    return agg.withColumn("avg_price", price.cast("bigint")).orderBy(F.desc("amount"), F.asc("item"))
+
+
+SALES_BY_ITEM_LINES_SQL = """
+SELECT item, lines, invoices, quantity, amount,
+  CASE WHEN quantity > 0 THEN CAST(floor(amount::DECIMAL(38,6) / quantity + 0.5) AS BIGINT) ELSE 0 END AS avg_price
+FROM (
+  SELECT COALESCE(NULLIF(trim(l.service, ' '), ''), 'Other') AS item, COUNT(*) AS lines, COUNT(DISTINCT id) AS invoices,
+    COALESCE(SUM(l.qty), 0)::DECIMAL(22,2) AS quantity, COALESCE(SUM(l.amount), 0)::DECIMAL(22,2) AS amount
+  FROM (SELECT id, unnest(items) AS l FROM invoices) GROUP BY 1)
+ORDER BY amount DESC, item
+"""
+
+
 def sales_by_salesperson(invoices: DataFrame, users: DataFrame, viewer: Viewer = CHAIRMAN,
                          year: int | None = None, month: int | None = None,
                          day_of_month: int | None = None) -> DataFrame:

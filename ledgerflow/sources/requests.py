@@ -134,7 +134,7 @@ def rejection_reason(route_col: Column, routes: Iterable[str] | None = None) ->
 
     With ``routes`` only those routes' rules are built, for inputs already limited to them.
     """
-    is_object = F.col(PAYLOAD).isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = F.col(PAYLOAD).isNotNull() & F.schema_of_variant(PAYLOAD).startswith("OBJECT")
     reason = F.when(~is_object, F.lit("body is not a JSON object"))
     by_route = None
     wanted = ROUTE_RULES if routes is None else {r: ROUTE_RULES[r] for r in routes if r in ROUTE_RULES}

@@ -86,7 +86,17 @@ SCHEMAS: dict[str, str] = {
     ),
     "lead_assignment_history": (
         "id bigint, lead_id bigint, branch string, assigned_to bigint, assigned_by bigint, "
-        "assigned_date timestamp_ntz, reason string, notified boolean"
+        "assigned_date timestamp_ntz, reason string, notified boolean, "
+        "receipts array<struct<request_id:bigint,received_at:timestamp_ntz,actor_id:bigint>>"
+    ),
+    "expenses": (
+        "id bigint, expense_no string, date date, category string, customer string, amount decimal(12,2), "
+        "billable boolean, status string, notes string, created_at timestamp_ntz, updated_at timestamp_ntz"
+    ),
+    "projects": (
+        "id bigint, name string, customer_id bigint, status string, budget decimal(12,2), created_at timestamp_ntz, "
+        "time_logs array<struct<id:bigint,log_no:string,customer_id:bigint,log_date:date,task:string,"
+        "hours:decimal(9,2),billable:boolean,notes:string,hourly_rate:decimal(12,2),invoiced:boolean,invoice_id:bigint>>"
     ),
     "api_requests": (
         "request_id bigint, received_at timestamp_ntz, route string, actor_id bigint, body string"

@@ -25,12 +25,13 @@ TOTALS = ("customer_id bigint, outstanding decimal(22,2), total_payments decimal
           "approvals bigint")
 
 
-def decision_stream(requests: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Accepted approve and reject requests once each: request_id, invoice_id, action."""
-    rows = (requests.filter(F.col("route").isin(*ROUTES))
-            .withColumn("_t", F.col("received_at").cast("timestamp")).withWatermark("_t", delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-    rows = (rows.withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
+def decision_stream(requests: DataFrame) -> DataFrame:
+    """Accepted approve and reject requests: request_id, invoice_id, action.
+
+    There is no watermark, so a request counts however late it arrives. One delivered twice does no harm:
+    only the lowest request id of an invoice is kept.
+    """
+    rows = (requests.filter(F.col("route").isin(*ROUTES)).withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
             .filter(rejection_reason(F.col("route"), ROUTES).isNull()))
     return rows.select("request_id", field_value("invoice_id", "bigint").alias("invoice_id"),
                        F.substring_index("route", "/", -1).alias("action"))
@@ -75,8 +76,7 @@ def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     return versions.join(top, "v", "left_semi").drop("v")
 
 
-def stream_customer_balances(spark: SparkSession, root: str, delay: str = "2 days",
-                             run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_customer_balances(spark: SparkSession, root: str, run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the request log as a stream, posting approvals to customers; return the totals."""
     checkpoint, sink = run_folders(spark, "customer_balances", run_id)
     invoices = read_table(spark, root, "invoices")
@@ -86,7 +86,7 @@ def stream_customer_balances(spark: SparkSession, root: str, delay: str = "2 day
         merge_batch(spark, sink, batch, batch_id, invoices, customers)
 
     requests = stream_table(spark, root, "api_requests", max_files_per_trigger)
-    q = (decision_stream(requests, delay).writeStream.foreachBatch(each)
+    q = (decision_stream(requests).writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return latest_totals(spark, sink)

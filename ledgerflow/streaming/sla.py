@@ -64,11 +64,13 @@ def drop_clock(batch: DataFrame) -> DataFrame:
 
 
 def stream_sla_breaches(spark: SparkSession, root: str, as_of: str = LEAD_AS_OF, delay: str = "3 days",
-                        run_id: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        run_id: str | None = None, max_files_per_trigger: int | None = None,
+                        close: bool = True) -> DataFrame:
     """Replay the leads and notes tables as streams and return every breach emitted.
 
     A clock tick just after ``as_of`` plus the watermark delay closes every window ending by
-    ``as_of``. Passing the same ``run_id`` resumes a stopped run from its checkpoint.
+    ``as_of``. Passing the same ``run_id`` resumes a stopped run from its checkpoint. The tick makes all
+    later input late: pass ``close=False`` while more leads or notes are still to come.
     """
     checkpoint, sink = run_folders(spark, "sla_breaches", run_id)
     clock_dir = os.path.join(os.path.dirname(sink), "clock")
@@ -84,6 +86,8 @@ def stream_sla_breaches(spark: SparkSession, root: str, as_of: str = LEAD_AS_OF,
         q.awaitTermination()
 
     run_available()
+    if not close:
+        return read_sink(spark, sink, OUTPUT).select("lead_id", "assigned_to", "assigned_at", "deadline")
     # Once every row is in, one tick at as_of plus the delay closes all windows ending by as_of.
     tick = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{as_of}' + INTERVAL {delay} + INTERVAL 1 SECOND AS STRING) AS t")
     close_replay(spark, clock_dir, tick.first()["t"], run_available)

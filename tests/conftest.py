@@ -7,7 +7,8 @@ import pytest
 from ledgerflow.session import build_session
 
 TABLES = ("departments", "users", "department_staff", "agent_red_flags", "customers", "invoices",
-          "payments", "sales_invoices", "quotes", "leads", "lead_notes", "api_requests")
+          "payments", "sales_invoices", "quotes", "leads", "lead_notes", "api_requests",
+          "expenses", "projects", "lead_assignment_history")
 
 
 def data_root(scale: str) -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.plans import (
-    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing)
+    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing, timesheets)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -83,9 +83,15 @@ CASES = {
     "quote_pipeline": (jobs.quote_pipeline, reports.QUOTE_PIPELINE_SQL),
     "consultant_aging": (jobs.consultant_aging, reports.CONSULTANT_AGING_SQL),
     "sync_memberships": (jobs.sync_memberships, people.SYNC_MEMBERSHIPS_SQL),
+    "sales_by_item_lines": (jobs.sales_by_item_lines, reports.SALES_BY_ITEM_LINES_SQL),
+    "monthly_expenses": (jobs.monthly_expenses, dashboard.MONTHLY_EXPENSES_SQL),
+    "new_assignments": (jobs.new_assignments, leads.NEW_ASSIGNMENTS_SQL),
+    "project_list": (jobs.project_list, timesheets.PROJECT_LIST_SQL),
+    "time_log_list": (jobs.time_log_list, timesheets.TIME_LOG_LIST_SQL),
+    "time_stats": (jobs.time_stats, timesheets.TIME_STATS_SQL),
 }
 
-ORDERED = {"invoice_details", "quote_details", "customer_balances", "recent_invoices",
+ORDERED = {"ar_aging", "monthly_expenses", "new_assignments", "project_list", "time_log_list", "invoice_details", "quote_details", "customer_balances", "recent_invoices",
            "monthly_overview", "customer_ledger", "invoice_register", "approval_queue",
            "rejected_invoices", "payment_register", "customer_page", "quote_page", "lead_list",
            "due_reminders", "unassigned_social_leads", "assignments_on_day", "sales_invoice_register"}
