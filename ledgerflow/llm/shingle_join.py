@@ -78,29 +78,35 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _digest(size: int, percent: int):
+def _digest(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, routed = WordReader(), set()
+        reader = WordReader()
         for batch in batches:
             for words in reader.read(batch.column(1)):
+                sets = shingle_sets(words, size)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(words.first_row, len(sets.sizes())), pa.array(sets.sizes()),
+                     pa.array(set_ids(sets.values, sets.bounds))], ["doc_id", "n_shingles", "set_id"])
+
+    return run
+
+
+def _route(size: int, percent: int):
+    """Routing keys of every set; a task sends those of equal sets once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, routed = WordReader(), set()
+        for batch in batches:
+            for words in reader.read(batch.column(0)):
                 sets = shingle_sets(words, size)
                 sizes, ids = sets.sizes(), set_ids(sets.values, sets.bounds)
-                documents = batch.column(0).slice(words.first_row, len(sizes))
-                fresh = np.asarray(documents.is_valid()) & (sizes > 0)
+                fresh = sizes > 0
                 for i, x in enumerate(ids.tolist()):
-                    if fresh[i] and x in routed:
-                        fresh[i] = False
-                    elif fresh[i]:
-                        routed.add(x)
+                    fresh[i] &= x not in routed
+                    routed.add(x)
                 owners = sets.owners()
                 mine = fresh[owners]
                 keys, of = part_keys(sets.values[mine], owners[mine], np.where(fresh, sizes, 0), percent)
-                order = np.argsort(of, kind="stable")
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(of[order], np.arange(len(sizes) + 1)), pa.int32()), pa.array(keys[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [documents, pa.array(sizes), pa.array(ids), lists],
-                    ["doc_id", "n_shingles", "set_id", "keys"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[of])], ["key", "set_id"])
 
     return run
 
@@ -220,8 +226,10 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
         raise ValueError("percent must lie between 50 and 100")
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     digest = materialize(documents.mapInArrow(
-        _digest(shingle_words, percent), "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"))
-    keys = digest.where("doc_id is not null").select(F.explode("keys").alias("key"), "set_id")
+        _digest(shingle_words), "doc_id bigint, n_shingles bigint, set_id bigint"))
+    # Read again rather than kept: the keys would take as much room as the texts.
+    keys = documents.where("doc_id is not null").select("text").mapInArrow(
+        _route(shingle_words, percent), "key bigint, set_id bigint")
     families = connected_components(
         keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_sharing, "node bigint, root bigint"))
     sets = (digest.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
