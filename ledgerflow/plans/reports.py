@@ -246,10 +246,13 @@ def with_parent_number(rows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``parent_number``: the number of the invoice named by ``original_invoice_id``.
 
     The parent side is pruned to (id, number) and is not scoped: a parent is shown whoever made it.
+    The second key changes no match; it spreads the many rows without a parent over all partitions.
     """
     parents = invoices.select(F.col("id").alias("_parent_id"),
                               F.col("invoice_number").alias("parent_number"))
-    return rows.join(parents, rows["original_invoice_id"] == parents["_parent_id"], "left").drop("_parent_id")
+    parent = rows["original_invoice_id"]
+    match = (parent == parents["_parent_id"]) & (F.coalesce(parent, rows["id"]) == parents["_parent_id"])
+    return rows.join(parents, match, "left").drop("_parent_id")
 
 
 def recent_invoices(invoices: DataFrame, viewer: Viewer = CHAIRMAN) -> DataFrame:
