@@ -51,6 +51,18 @@ def day(value: str) -> Column:
     return F.lit(value).cast("date")
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970 to a zoneless time, whatever the session's time zone."""
+    seconds = (col_or(c) - ts("1970-01-01")).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(c: str | Column) -> Column:
+    """The zoneless time that ``epoch_micros`` turns into ``c``."""
+    seconds = (col_or(c) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return ts("1970-01-01") + F.make_dt_interval(secs=seconds)
+
+
 def round_half_up_whole(c: Column) -> Column:
     """Round to a whole number with halves going up (towards +inf), as JavaScript does."""
     return F.floor(c + F.lit(0.5).cast("decimal(2,1)"))

@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import epoch_micros
+
 
 def time_bucket(c: str | Column, seconds: int = 3600) -> Column:
     """Bucket of a timestamp: whole ``seconds``-wide slices of the epoch (NULL stays NULL)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000))
+    return F.floor(epoch_micros(c) / F.lit(seconds * 1_000_000))
 
 
 def id_bucket(c: str | Column, width: int = 1_000_000) -> Column:

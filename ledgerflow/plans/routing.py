@@ -14,13 +14,14 @@ department in ``cogroup().applyInPandas`` over narrow integer columns, and every
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import LEAD_AS_OF, ts
+from ledgerflow.functions.columns import LEAD_AS_OF, epoch_micros, from_epoch_micros, ts
 from ledgerflow.operators.asof import next_event
 from ledgerflow.operators.ranking import id_bucket, rank_within, time_bucket
 from ledgerflow.plans.leads import SLA_MINUTES, department_backlog, eligible_agents, sla_breaches
@@ -32,10 +33,6 @@ ABSENT_AFTER_FLAGS = 3
 ASSIGNMENT_COLUMNS = ("lead_id", "department_id", "assigned_to", "assigned_at", "sla_deadline")
 
 
-def _micros(c: str) -> Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
-
-
 def _deadline(at: Column) -> Column:
     return at + F.expr(f"INTERVAL {SLA_MINUTES} MINUTES")
 
@@ -63,7 +60,7 @@ def stamp_agents(department_staff: DataFrame, assigned: DataFrame, as_of: str) -
     last = (assigned.groupBy("department_id", F.col("assigned_to").alias("staff_id"))
             .agg(F.max("k").alias("_k")))
     j = department_staff.join(last, ["department_id", "staff_id"], "left")
-    stamp = F.timestamp_micros(F.unix_micros(ts(as_of).cast("timestamp")) + F.col("_k")).cast("timestamp_ntz")
+    stamp = from_epoch_micros(epoch_micros(ts(as_of)) + F.col("_k"))
     return j.select(*[F.when(F.col("_k").isNotNull(), stamp).otherwise(F.col(c)).alias(c)
                       if c == "last_assigned_at" else F.col(c) for c in department_staff.columns])
 
@@ -182,50 +179,42 @@ def manual_assignment_run(api_requests: DataFrame, leads: DataFrame, department_
 
 # Sequential sweep --------------------------------------------------------------------------------
 
-SWEEP_OUT = "lead_id long, flagged_staff_id long, new_assignee long, marked boolean, new_stamp long"
+SWEEP_COLUMNS = ["lead_id", "department_id", "position", "flagged_staff_id", "new_assignee", "marked", "new_stamp"]
+SWEEP_OUT = ("lead_id long, department_id long, position long, flagged_staff_id long, new_assignee long, "
+             "marked boolean, new_stamp long")
 
 
-def _sweep_department(breaches: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """Fold one department's breaches in lead order over its members' rotation.
+def _sweep_group(_key, breaches: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Hand over one department's breaches in lead order, each to the agent at the head of the queue.
 
-    ``breaches``: lead_id, assigned_to, position. ``members``: staff_id, online, stamp (epoch
+    ``breaches``: lead_id, department_id, assigned_to, position. ``members``: staff_id, online, stamp (epoch
     microseconds, NULL when never assigned) and cutoff (lead id from which the agent is absent).
     """
+    by_staff = {int(m.staff_id): m for m in members.itertuples(index=False)}
+    queue = [(not pd.isna(m.stamp), 0 if pd.isna(m.stamp) else int(m.stamp), staff)
+             for staff, m in by_staff.items() if m.online]
+    heapq.heapify(queue)
     out = []
-    b = breaches.sort_values("lead_id")
-    stamps = {}
-    online = {}
-    cutoff = {}
-    for m in members.itertuples(index=False):
-        stamps[int(m.staff_id)] = None if pd.isna(m.stamp) else int(m.stamp)
-        online[int(m.staff_id)] = bool(m.online)
-        cutoff[int(m.staff_id)] = None if pd.isna(m.cutoff) else int(m.cutoff)
-    as_of = int(members["as_of"].iloc[0]) if len(members) else 0
-    for row in b.itertuples(index=False):
+    for row in breaches.sort_values("lead_id").itertuples(index=False):
         lead, flagged, position = int(row.lead_id), int(row.assigned_to), int(row.position)
-        best = None
-        for staff, is_online in online.items():
-            if not is_online or staff == flagged:
-                continue
-            c = cutoff[staff]
-            if c is not None and lead >= c:
-                continue
-            key = (stamps[staff] is not None, stamps[staff] if stamps[staff] is not None else 0, staff)
-            if best is None or key < best[0]:
-                best = (key, staff)
-        if best is None:
-            out.append((lead, flagged, None, True, None))
-        else:
-            staff = best[1]
-            stamps[staff] = as_of + position
-            out.append((lead, flagged, staff, False, stamps[staff]))
-    return pd.DataFrame(out, columns=["lead_id", "flagged_staff_id", "new_assignee", "marked", "new_stamp"])
-
-
-def _sweep_group(_key, breaches: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    if breaches.empty:
-        return pd.DataFrame(columns=["lead_id", "flagged_staff_id", "new_assignee", "marked", "new_stamp"])
-    return _sweep_department(breaches, members)
+        own, chosen = None, None
+        while queue and chosen is None:
+            head = heapq.heappop(queue)
+            cutoff = by_staff[head[2]].cutoff
+            if not pd.isna(cutoff) and lead >= cutoff:
+                continue  # absent for the rest of the day
+            if head[2] == flagged:
+                own = head
+            else:
+                chosen = head[2]
+        if own:
+            heapq.heappush(queue, own)
+        stamp = None
+        if chosen is not None:
+            stamp = int(by_staff[chosen].as_of) + position
+            heapq.heappush(queue, (True, stamp, chosen))
+        out.append((lead, int(row.department_id), position, flagged, chosen, chosen is None, stamp))
+    return pd.DataFrame(out, columns=SWEEP_COLUMNS)
 
 
 def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFrame,
@@ -235,18 +224,19 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
 
     Who is flagged never depends on a pick, so each agent's absence cut-off (the lead id at which
     its flags on the day reach three, counting this sweep's) is computed up front with a
-    partitioned rank; then the rotation is folded per department.
+    partitioned rank; then the rotation is folded per department. The next ``agent_red_flags`` holds
+    the new flags, so that a later sweep of the day counts them.
     """
     ship_package(leads.sparkSession)
     at = ts(as_of)
     today = F.to_date(at)
     breaches = sla_breaches(leads, lead_notes, as_of).select(
         F.col("id").alias("lead_id"), "assigned_to", "department_id")
-    positioned = rank_within(breaches, [], [F.col("lead_id").asc()], id_bucket("lead_id"), "position").withColumn(
-        "position", F.col("position") - 1)
+    positioned = materialize(rank_within(breaches, [], [F.col("lead_id").asc()], id_bucket("lead_id"), "position")
+                             .withColumn("position", F.col("position") - 1))
     existing = (agent_red_flags.filter(F.col("flag_date") == today).groupBy("staff_id")
                 .agg(F.count(F.lit(1)).alias("_e")))
-    per_agent = rank_within(breaches, ["assigned_to"], [F.col("lead_id").asc()], id_bucket("lead_id"), "_j")
+    per_agent = rank_within(positioned, ["assigned_to"], [F.col("lead_id").asc()], id_bucket("lead_id"), "_j")
     counted = per_agent.join(existing, per_agent["assigned_to"] == existing["staff_id"], "left")
     cutoffs = (counted.groupBy(F.col("assigned_to").alias("staff_id"))
                .agg(F.min(F.when(F.coalesce("_e", F.lit(0)) + F.col("_j") >= ABSENT_AFTER_FLAGS, F.col("lead_id")))
@@ -255,41 +245,42 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
     members = (department_staff.join(cutoffs, "staff_id", "left").join(already, "staff_id", "left")
                .select("department_id", "staff_id",
                        F.col("is_online").eqNullSafe(F.lit(True)).alias("online"),
-                       F.unix_micros(F.col("last_assigned_at").cast("timestamp")).alias("stamp"),
+                       epoch_micros("last_assigned_at").alias("stamp"),
                        F.coalesce("_pre", "_c").alias("cutoff"),
-                       F.unix_micros(at.cast("timestamp")).alias("as_of")))
+                       epoch_micros(at).alias("as_of")))
     with_dep = positioned.filter(F.col("department_id").isNotNull())
     folded = (with_dep.select("department_id", "lead_id", "assigned_to", "position")
               .groupBy("department_id")
               .cogroup(members.groupBy("department_id"))
               .applyInPandas(_sweep_group, SWEEP_OUT))
     orphans = positioned.filter(F.col("department_id").isNull()).select(
-        "lead_id", F.col("assigned_to").alias("flagged_staff_id"), F.lit(None).cast("bigint").alias("new_assignee"),
+        "lead_id", "department_id", "position", F.col("assigned_to").alias("flagged_staff_id"), F.lit(None).cast("bigint").alias("new_assignee"),
         F.lit(True).alias("marked"), F.lit(None).cast("bigint").alias("new_stamp"))
     outcome = folded.unionByName(orphans)
     result = outcome.select("lead_id", "flagged_staff_id", "new_assignee", "marked")
     moved = outcome.filter(F.col("new_assignee").isNotNull()).select(
-        "lead_id", F.col("new_assignee").alias("assigned_to"), at.alias("assigned_at"),
+        "lead_id", "department_id", F.col("new_assignee").alias("assigned_to"), at.alias("assigned_at"),
         _deadline(at).alias("sla_deadline"))
     marked = outcome.filter(F.col("marked")).select(F.col("lead_id").alias("_mid"))
-    nxt = assign_to_leads(leads, moved.join(leads.select(F.col("id").alias("lead_id"), "department_id"), "lead_id"))
+    nxt = assign_to_leads(leads, moved)
     nxt = nxt.join(marked, nxt["id"] == marked["_mid"], "left").select(*[
         F.when(F.col("_mid").isNotNull(), F.lit(True)).otherwise(F.col(c)).alias(c) if c == "red_flag_triggered"
         else F.col(c) for c in leads.columns])
-    flags = outcome.select(F.col("flagged_staff_id").alias("staff_id"), "lead_id", today.alias("flag_date"),
-                           at.alias("created_at"))
+    last_id = agent_red_flags.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    flags = positioned.select((last_id + F.col("position") + 1).alias("id"), F.col("assigned_to").alias("staff_id"),
+                              "lead_id", today.alias("flag_date"), at.alias("created_at"))
     counts = outcome.agg(F.count(F.lit(1)).alias("checked"), F.count(F.lit(1)).alias("flagged"),
                          F.count("new_assignee").alias("reassigned"))
     stamps = (outcome.filter(F.col("new_assignee").isNotNull())
-              .join(breaches.select("lead_id", "department_id"), "lead_id")
               .groupBy("department_id", F.col("new_assignee").alias("staff_id"))
               .agg(F.max("new_stamp").alias("_s")))
     staff = department_staff.join(stamps, ["department_id", "staff_id"], "left").select(*[
-        F.when(F.col("_s").isNotNull(), F.timestamp_micros(F.col("_s")).cast("timestamp_ntz"))
+        F.when(F.col("_s").isNotNull(), from_epoch_micros("_s"))
         .otherwise(F.col(c)).alias(c)
         if c == "last_assigned_at" else F.col(c) for c in department_staff.columns])
-    return Run(result=result, snapshots={"leads": nxt, "department_staff": staff},
-               extras={"red_flags": flags, "history": history_rows(moved, "auto_shuffle_sla_breach"),
+    return Run(result=result, snapshots={"leads": nxt, "department_staff": staff,
+                                         "agent_red_flags": agent_red_flags.unionByName(flags)},
+               extras={"history": history_rows(moved, "auto_shuffle_sla_breach"),
                        "counts": counts})
 
 
@@ -362,10 +353,10 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
     changes = presence_changes(api_requests, users, department_staff)
     null_long = F.lit(None).cast("bigint")
     events = changes.select("department_id", F.lit("event").alias("kind"), F.col("staff_id").alias("a"),
-                            F.col("request_id").alias("b"), _micros("received_at").alias("t"),
+                            F.col("request_id").alias("b"), epoch_micros("received_at").alias("t"),
                             F.col("is_online").alias("flag"))
     members = department_staff.select("department_id", F.lit("member").alias("kind"), F.col("staff_id").alias("a"),
-                                      null_long.alias("b"), _micros("last_assigned_at").alias("t"),
+                                      null_long.alias("b"), epoch_micros("last_assigned_at").alias("t"),
                                       F.col("is_online").eqNullSafe(F.lit(True)).alias("flag"))
     absent_days = (agent_red_flags.groupBy("staff_id", "flag_date").agg(F.count(F.lit(1)).alias("_n"))
                    .filter(F.col("_n") >= ABSENT_AFTER_FLAGS))
@@ -377,8 +368,8 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
                              .groupBy("department_id").applyInPandas(_drain_points, DRAIN_POINTS_OUT))
     points = points_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "t", "eligible")
     waiting = leads.filter(F.col("assigned_to").isNull() & F.col("department_id").isNotNull()).select(
-        "department_id", "id", "created_at", _micros("created_at").alias("_c"))
-    matched = next_event(waiting, points.withColumn("_tt", F.timestamp_micros("t").cast("timestamp_ntz")),
+        "department_id", "id", "created_at", epoch_micros("created_at").alias("_c"))
+    matched = next_event(waiting, points.withColumn("_tt", from_epoch_micros("t")),
                          ["department_id"], "created_at", "_tt", "request_id", "_drain", bucket_seconds)
     matched = matched.filter(F.col("_drain").isNotNull()).withColumn("request_id", F.col("_drain.id")).drop("_drain")
     counts = matched.groupBy("department_id", "request_id").agg(F.count(F.lit(1)).alias("leads"))
@@ -387,7 +378,7 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
         F.coalesce("leads", F.lit(0)).alias("leads"))
     member_rows = department_staff.select(
         "department_id", F.lit("member").alias("kind"), F.col("staff_id").alias("staff"), null_long.alias("request_id"),
-        _micros("last_assigned_at").alias("t"), F.lit(None).cast("array<bigint>").alias("eligible"),
+        epoch_micros("last_assigned_at").alias("t"), F.lit(None).cast("array<bigint>").alias("eligible"),
         F.lit(None).cast("bigint").alias("leads"))
     orders_all = materialize(drains.unionByName(member_rows).groupBy("department_id")
                              .applyInPandas(_drain_orders, DRAIN_ORDER_OUT))
@@ -397,7 +388,7 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
     j = ranked.join(orders.join(points.select("department_id", "request_id", "t"), ["department_id", "request_id"]),
                     ["department_id", "request_id"])
     slot = ((F.col("_rank") - 1) % F.size("agents")).cast("int")
-    at = F.timestamp_micros("t").cast("timestamp_ntz")
+    at = from_epoch_micros("t")
     assigned = j.select("request_id", F.col("id").alias("lead_id"), "department_id",
                         F.get(F.col("agents"), slot).alias("assigned_to"), at.alias("assigned_at"),
                         _deadline(at).alias("sla_deadline"))
@@ -408,7 +399,7 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
     staff = (department_staff.join(online, ["department_id", "staff_id"], "left")
              .join(stamps, ["department_id", "staff_id"], "left").select(*[
                  F.coalesce(F.col("_on"), F.col(c)).alias(c) if c == "is_online" else
-                 F.when(F.col("_st").isNotNull(), F.timestamp_micros(F.col("_st")).cast("timestamp_ntz"))
+                 F.when(F.col("_st").isNotNull(), from_epoch_micros("_st"))
                  .otherwise(F.col(c)).alias(c) if c == "last_assigned_at" else F.col(c)
                  for c in department_staff.columns]))
     return Run(result=assigned, snapshots={"leads": assign_to_leads(leads, assigned), "department_staff": staff},

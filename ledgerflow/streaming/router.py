@@ -1,155 +1,206 @@
 """Continuous lead routing over interleaved membership, presence, red-flag and lead events.
 
-Four streams are fanned out to departments (presence and flags reach every department of the
-agent through stream-static joins) and unioned; ``applyInPandasWithState`` keeps, per department,
-the members' presence and rotation stamps, the day's flag counts per agent and the backlog of lead
-ids. Within a micro-batch events are applied in event-time order (memberships first); across
-batches in arrival order. A new lead goes at once to the eligible member assigned longest ago, or
-waits; a login drains the waiting leads created by then among the agents eligible at that moment,
-lead k of the drain to agent k mod n of those agents ranked by last assignment.
+The four tables are read as one stream of events, each tagged with its department. A micro-batch first turns
+the few membership, presence and flag events of a department into the spans of time in which someone is
+available. Leads stay in Spark: each joins the first such span that ends after its creation, is ranked there,
+and goes to the agent whose turn it is; leads without a span wait for the next micro-batch. Only the number of
+leads per span passes through the second replay, which moves the agents' turns on.
+
+Members, flag counts and waiting leads are written as version ``batch_id`` and read as version
+``batch_id - 1``, so a micro-batch that is repeated after a failure gives the same rows again.
 """
 
 from __future__ import annotations
 
-import json
+import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerflow.functions.columns import epoch_micros, from_epoch_micros
+from ledgerflow.operators.asof import next_event
+from ledgerflow.operators.ranking import rank_within, time_bucket
+from ledgerflow.plans.leads import SLA_MINUTES
 from ledgerflow.plans.routing import ABSENT_AFTER_FLAGS
-from ledgerflow.sources.requests import PAYLOAD, rejection_reason, field_value
-from ledgerflow.session import ship_package
+from ledgerflow.session import materialize, ship_package
+from ledgerflow.sources.requests import PAYLOAD, field_value, rejection_reason
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.common import batch_writer, read_sink, run_folders, stream_table
+from ledgerflow.streaming.common import path_exists, read_sink, run_folders, stream_table
 
-EVENT_COLUMNS = ("department_id", "kind", "priority", "staff_id", "lead_id", "seq", "t", "flag")
-ROUTED = ("department_id long, lead_id long, assigned_to long, assigned_at long, reason string, trigger long")
-STATE = "state_json string"
+EVENT = "department_id bigint, kind string, staff_id bigint, day bigint, seq bigint, t bigint, flag boolean"
+WAITING = "department_id bigint, lead_id bigint, created_at timestamp_ntz"
+SPANS = "department_id bigint, first bigint, last bigint"
 OUTPUT = ("department_id bigint, lead_id bigint, assigned_to bigint, assigned_at timestamp_ntz, "
-          "sla_deadline timestamp_ntz, reason string, trigger bigint")
+          "sla_deadline timestamp_ntz, reason string")
 DAY_US = 86_400_000_000
+# Microseconds of the first and last moment that a timestamp can hold.
+START, END = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
-def _micros(c):
-    return F.unix_micros(F.col(c).cast("timestamp"))
-
-
-def _event(df: DataFrame, kind: str, priority: int, staff, lead, seq, t, flag) -> DataFrame:
-    return df.select("department_id", F.lit(kind).alias("kind"), F.lit(priority).alias("priority"),
-                     staff.cast("bigint").alias("staff_id"), lead.cast("bigint").alias("lead_id"),
-                     seq.cast("bigint").alias("seq"), t.cast("bigint").alias("t"), flag.cast("boolean").alias("flag"))
+def _event(df: DataFrame, kind: str, seq: str, t: Column, **more: Column) -> DataFrame:
+    values = {"kind": F.lit(kind), "seq": F.col(seq), "t": t, "department_id": F.col("department_id")} | more
+    fields = (f.split() for f in EVENT.split(", "))
+    return df.select(*[values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in fields])
 
 
 def router_events(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Membership, flag, presence and lead events, each tagged with its department."""
-    staff_static = read_table(spark, root, "department_staff").select("department_id", "staff_id")
+    """Membership, flag, presence and lead events, each tagged with its department.
+
+    A flag applies from when it was raised and counts towards the day it is dated.
+    """
+    staff_static = read_table(spark, root, "department_staff").select("department_id", "staff_id").dropna().distinct()
     users = read_table(spark, root, "users").select(F.col("id").alias("staff_id"), F.col("email").alias("_email"))
-    members = stream_table(spark, root, "department_staff", max_files_per_trigger)
-    member_ev = _event(members, "member", 0, F.col("staff_id"), F.lit(None), F.col("id"),
-                       _micros("last_assigned_at"), F.col("is_online").eqNullSafe(F.lit(True)))
-    flags = stream_table(spark, root, "agent_red_flags", max_files_per_trigger).join(staff_static, "staff_id")
-    # A flag applies from when it was raised; it counts towards the day it is dated (carried in
-    # ``lead_id``, which flags do not otherwise use).
-    flag_ev = _event(flags, "flag", 1, F.col("staff_id"), F.datediff("flag_date", F.lit("1970-01-01").cast("date")),
-                     F.col("id"), _micros("created_at"), F.lit(None))
+    members = stream_table(spark, root, "department_staff", max_files_per_trigger).dropna(
+        subset=["department_id", "staff_id"])
+    flags = stream_table(spark, root, "agent_red_flags", max_files_per_trigger).dropna(
+        subset=["flag_date"]).join(staff_static, "staff_id")
     req = stream_table(spark, root, "api_requests", max_files_per_trigger).filter(F.col("route") == "staff/presence")
     req = (req.withColumn(PAYLOAD, F.expr("try_parse_json(body)"))
            .filter(rejection_reason(F.col("route"), ["staff/presence"]).isNull()))
     req = req.select("request_id", "received_at", field_value("email", "string").alias("email"),
                      field_value("is_online", "boolean").alias("is_online"))
     presence = req.join(users, req["email"] == users["_email"]).join(staff_static, "staff_id")
-    presence_ev = _event(presence, "presence", 2, F.col("staff_id"), F.lit(None), F.col("request_id"),
-                         _micros("received_at"), F.col("is_online"))
     leads = stream_table(spark, root, "leads", max_files_per_trigger).filter(
         F.col("assigned_to").isNull() & F.col("department_id").isNotNull())
-    lead_ev = _event(leads, "lead", 3, F.lit(None), F.col("id"), F.col("id"), _micros("created_at"), F.lit(None))
-    return member_ev.unionByName(flag_ev).unionByName(presence_ev).unionByName(lead_ev)
-
-
-def _route(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one department's events of this micro-batch to its state; emit assignments."""
-    dep = int(key[0])
-    st = json.loads(state.get[0]) if state.exists else {"online": {}, "stamp": {}, "flags": {}, "backlog": []}
-    online, stamp, flags, backlog = st["online"], st["stamp"], st["flags"], st["backlog"]
-    events = pd.concat(list(batches), ignore_index=True)
-    if events.empty:
-        return
-    events = events.sort_values(["priority", "t", "seq"]).reset_index(drop=True)
-    members = events[events.kind == "member"]
-    rest = events[events.kind != "member"].sort_values(["t", "priority", "seq"])
+    staff = F.col("staff_id")
+    return (_event(members, "member", "id", epoch_micros("last_assigned_at"), staff_id=staff,
+                   flag=F.col("is_online").eqNullSafe(F.lit(True)))
+            .unionByName(_event(flags, "flag", "id", epoch_micros("created_at"), staff_id=staff,
+                                day=F.unix_date("flag_date")))
+            .unionByName(_event(presence, "presence", "request_id", epoch_micros("received_at"), staff_id=staff,
+                                flag=F.col("is_online")))
+            .unionByName(_event(leads, "lead", "id", F.coalesce(epoch_micros("created_at"), F.lit(0)))))
+
+
+class Duty:
+    """Who can take leads in one department, as its events are applied.
+
+    ``rows`` holds the known members (``member``: presence in ``flag``, turn in ``t``), their flags per day
+    (``flagged``: count in ``seq``), the time reached before (``clock``) and new events.
+    """
+
+    def __init__(self, rows: pd.DataFrame):
+        self.online, self.turn, self.flags = {}, {}, {}
+        for r in rows[rows.kind == "member"].sort_values("seq", na_position="first").itertuples(index=False):
+            self.online[int(r.staff_id)] = bool(r.flag)
+            self.turn[int(r.staff_id)] = None if pd.isna(r.t) else int(r.t)
+        for r in rows[rows.kind == "flagged"].itertuples(index=False):
+            self.flags[int(r.staff_id), int(r.day)] = int(r.seq)
+        clock = rows[rows.kind == "clock"].t
+        self.now = int(clock.iloc[0]) if len(clock) else START
+        self.until = max(self.now, int(rows.until.iloc[0]))
+        events = rows[rows.kind.isin(["flag", "presence"])].sort_values(["t", "kind", "seq"])
+        self.events = list(events.itertuples(index=False))
+
+    def available(self) -> Iterator[int]:
+        today = self.now // DAY_US
+        return (s for s, on in self.online.items() if on and self.flags.get((s, today), 0) < ABSENT_AFTER_FLAGS)
+
+    def spans(self) -> Iterator[tuple[int, int]]:
+        """First and last microsecond of each span in which ``available`` stays the same."""
+        days = {d for _, d in self.flags} | {int(e.day) for e in self.events if e.kind == "flag"}
+        changes = [(START if pd.isna(e.t) else int(e.t), 1, i) for i, e in enumerate(self.events)]
+        changes += [(d * DAY_US, 0, 0) for day in days for d in (day, day + 1)]
+        for t, is_event, i in sorted(changes):
+            if t > self.until:
+                break
+            if t > self.now:
+                yield self.now, t - 1
+                self.now = t
+            if is_event:
+                self._apply(self.events[i])
+        yield self.now, END
+
+    def _apply(self, event) -> None:
+        staff = int(event.staff_id)
+        if event.kind == "flag":
+            self.flags[staff, int(event.day)] = self.flags.get((staff, int(event.day)), 0) + 1
+        elif staff in self.online:
+            self.online[staff] = bool(event.flag)
+
+    def take(self, leads: int) -> list[int]:
+        """The available agents by turn (never assigned first, then longest ago), moved on by ``leads`` leads."""
+        order = sorted(self.available(), key=lambda s: (self.turn[s] is not None, self.turn[s] or 0, s))
+        base = 1 + max([self.now, *(t for t in self.turn.values() if t is not None)])
+        for k in range(max(0, leads - len(order)), leads):
+            self.turn[order[k % len(order)]] = base + k
+        return order
+
+
+def _open_spans(rows: pd.DataFrame) -> pd.DataFrame:
+    duty, department = Duty(rows), int(rows.department_id.iloc[0])
+    found = [(department, first, last) for first, last in duty.spans() if any(True for _ in duty.available())]
+    return pd.DataFrame(found, columns=["department_id", "first", "last"])
+
+
+def _turns(rows: pd.DataFrame) -> pd.DataFrame:
+    """The agents' order in each span that has leads (``order``), and what is known after the last event."""
+    duty, department = Duty(rows), int(rows.department_id.iloc[0])
+    leads = {int(r.t): int(r.seq) for r in rows[rows.kind == "leads"].itertuples(index=False)}
     out = []
-
-    def eligible(t):
-        day = str(t // DAY_US)
-        return [s for s, on in online.items() if on and flags.get(f"{s}|{day}", 0) < ABSENT_AFTER_FLAGS]
-
-    def pick(cands):
-        return min(cands, key=lambda s: (stamp.get(s) is not None, stamp.get(s) or 0, int(s)))
-
-    for m in members.itertuples(index=False):
-        s = str(int(m.staff_id))
-        online[s] = bool(m.flag)
-        stamp[s] = None if pd.isna(m.t) else int(m.t)
-    for ev in rest.itertuples(index=False):
-        t = int(ev.t) if not pd.isna(ev.t) else 0
-        if ev.kind == "flag":
-            k = f"{int(ev.staff_id)}|{int(ev.lead_id)}"
-            flags[k] = flags.get(k, 0) + 1
-        elif ev.kind == "presence":
-            s = str(int(ev.staff_id))
-            if s not in online:
-                continue
-            online[s] = bool(ev.flag)
-            if not ev.flag:
-                continue
-            cands = eligible(t)
-            if not cands:
-                continue
-            order = sorted(cands, key=lambda c: (stamp.get(c) is not None, stamp.get(c) or 0, int(c)))
-            keep, k = [], 0
-            for created, lead in sorted(backlog):
-                if created > t:
-                    keep.append([created, lead])
-                    continue
-                who = order[k % len(order)]
-                stamp[who] = t + k
-                k += 1
-                out.append((dep, lead, int(who), t, "auto_round_robin_on_login", int(ev.seq)))
-            backlog = keep
-        elif ev.kind == "lead":
-            cands = eligible(t)
-            if cands:
-                who = pick(cands)
-                stamp[who] = t
-                out.append((dep, int(ev.lead_id), int(who), t, "auto_round_robin", int(ev.seq)))
-            else:
-                backlog.append([t, int(ev.lead_id)])
-    state.update((json.dumps({"online": online, "stamp": stamp, "flags": flags, "backlog": backlog}),))
-    if out:
-        yield pd.DataFrame(out, columns=["department_id", "lead_id", "assigned_to", "assigned_at", "reason", "trigger"])
-
-
-def routed(events: DataFrame) -> DataFrame:
-    return events.groupBy("department_id").applyInPandasWithState(
-        _route, ROUTED, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _as_rows(batch: DataFrame) -> DataFrame:
-    at = F.timestamp_micros("assigned_at").cast("timestamp_ntz")
-    return batch.select("department_id", "lead_id", "assigned_to", at.alias("assigned_at"),
-                        (at + F.expr("INTERVAL 30 MINUTES")).alias("sla_deadline"), "reason", "trigger")
+    for first, _ in duty.spans():
+        if first in leads:
+            out.append((department, "order", None, None, None, first, None, duty.take(leads[first])))
+    out += [(department, "member", s, None, None, duty.turn[s], on, None) for s, on in duty.online.items()]
+    out += [(department, "flagged", s, day, n, None, None, None) for (s, day), n in duty.flags.items()]
+    out.append((department, "clock", None, None, None, duty.until, None, None))
+    return pd.DataFrame(out, columns=[*(f.split()[0] for f in EVENT.split(", ")), "agents"], dtype=object)
+
+
+def route_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of events; its assignments go to ``<folder>/routed/batch_id=<n>``."""
+    def version(name: str, number: int) -> str:
+        return os.path.join(folder, name, f"v={number}")
+
+    def before(name: str, schema: str) -> DataFrame:
+        path = version(name, batch_id - 1)
+        return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    batch = materialize(batch)
+    reached = batch.where("kind != 'member'").agg(F.coalesce(F.max("t"), F.lit(START))).first()[0]
+    known = before("duty", f"{EVENT}, agents array<bigint>").where("kind != 'order'").drop("agents")
+    duty = known.unionByName(batch.where("kind != 'lead'")).withColumn("until", F.lit(reached))
+    leads = before("waiting", WAITING).unionByName(batch.where("kind = 'lead'").select(
+        "department_id", F.col("seq").alias("lead_id"), from_epoch_micros("t").alias("created_at")))
+
+    spans = materialize(duty.groupBy("department_id").applyInPandas(_open_spans, SPANS))
+    placed = next_event(leads, spans.withColumn("last", from_epoch_micros("last")), ["department_id"],
+                        "created_at", "last", "first", "span")
+    placed = materialize(placed.select("department_id", "lead_id", "created_at", F.col("span.id").alias("first")))
+    placed.where("first is null").drop("first").write.mode("overwrite").parquet(version("waiting", batch_id))
+    placed = placed.where("first is not null")
+
+    counts = placed.groupBy("department_id", "first").agg(F.count("*").alias("leads"))
+    counts = _event(counts, "leads", "leads", F.col("first")).withColumn("until", F.lit(reached))
+    duty.unionByName(counts).groupBy("department_id").applyInPandas(_turns, f"{EVENT}, agents array<bigint>") \
+        .write.mode("overwrite").parquet(version("duty", batch_id))
+    orders = spark.read.parquet(version("duty", batch_id)).where("kind = 'order'").select(
+        "department_id", F.col("t").alias("first"), "agents")
+
+    ranked = rank_within(placed, ["department_id", "first"], [F.asc("created_at"), F.asc("lead_id")],
+                         time_bucket("created_at"), "rank").join(orders, ["department_id", "first"])
+    start = from_epoch_micros("first")
+    at = F.greatest("created_at", start)
+    ranked.select(
+        "department_id", "lead_id",
+        F.get("agents", ((F.col("rank") - 1) % F.size("agents")).cast("int")).alias("assigned_to"),
+        at.alias("assigned_at"), (at + F.expr(f"INTERVAL {SLA_MINUTES} MINUTES")).alias("sla_deadline"),
+        F.when(F.col("created_at") < start, "auto_round_robin_on_login").otherwise("auto_round_robin").alias("reason"),
+    ).write.mode("overwrite").parquet(os.path.join(folder, "routed", f"batch_id={batch_id}"))
 
 
 def stream_lead_router(spark: SparkSession, root: str, run_id: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route the tables' events as streams and return every assignment made."""
+    """Route the tables' events as a stream and return every assignment made.
+
+    A lead goes at once to the available agent assigned longest ago, or waits until someone is available.
+    """
     ship_package(spark)
-    checkpoint, sink = run_folders(spark, "lead_router", run_id)
-    events = router_events(spark, root, max_files_per_trigger)
-    q = (routed(events).writeStream.foreachBatch(batch_writer(sink, _as_rows))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_sink(spark, sink, OUTPUT)
+    checkpoint, folder = run_folders(spark, "lead_router", run_id)
+    query = (router_events(spark, root, max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, batch_id: route_batch(spark, folder, batch, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_sink(spark, os.path.join(folder, "routed"), OUTPUT)

@@ -71,6 +71,13 @@ def test_sweep_worked_case(spark):
     assert got == {1: (11, 12, False), 2: (12, None, True), 3: (12, None, True)}
     counts = run.extras["counts"].collect()[0]
     assert (counts.checked, counts.flagged, counts.reassigned) == (3, 3, 1)
+    # A later sweep of the day reads the new flags: 11 was flagged for the third time and gets no lead.
+    later = {**base, "id": 4, "assigned_to": 12, "department_id": 1}
+    next_flags = run.snapshots["agent_red_flags"]
+    assert sorted(r.id for r in next_flags.collect()) == [1, 2, 3, 4, 5]
+    again = routing.sla_sweep(table(spark, "leads", [later]), notes, run.snapshots["department_staff"], next_flags,
+                              "2026-06-30 13:00:00")
+    assert [(r.lead_id, r.new_assignee, r.marked) for r in again.result.collect()] == [(4, None, True)]
 
 
 def _pandas(root, name):
@@ -182,6 +189,33 @@ def _sequential_drain(changes, staff, leads, flags):
     return out
 
 
+@pytest.fixture(params=["UTC", "Asia/Kolkata", "America/New_York"])
+def session_zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_presence_drain_uses_the_days_of_the_tables_in_every_session_zone(spark, session_zone):
+    staff = _staff(spark, [(1, 11, None, False), (1, 12, None, True)])
+    flags = _flags(spark, [(12, dt.date(2026, 3, 8))] * 3)
+    users = table(spark, "users", [{"id": 11, "email": "a@example.com"}])
+    # 02:30 does not exist that day in New York; the tables' times know no zone.
+    log = table(spark, "api_requests", [
+        {"request_id": 1, "received_at": dt.datetime(2026, 3, 8, 2, 30), "route": "staff/presence",
+         "body": '{"email": "a@example.com", "is_online": true}'},
+        {"request_id": 2, "received_at": dt.datetime(2026, 3, 8, 23, 30), "route": "staff/presence",
+         "body": '{"email": "a@example.com", "is_online": true}'}])
+    base = {"source": "Website", "status": "New", "interested_countries": [], "department_id": 1}
+    leads = table(spark, "leads", [{**base, "id": 1, "created_at": dt.datetime(2026, 3, 8, 2, 15)},
+                                   {**base, "id": 2, "created_at": dt.datetime(2026, 3, 8, 3, 15)},
+                                   {**base, "id": 3, "created_at": dt.datetime(2026, 3, 8, 3, 20)}])
+    rows = routing.presence_drain(log, users, staff, leads, flags).result.selectExpr(
+        "lead_id", "assigned_to", "cast(assigned_at as string) as at").collect()
+    assert sorted(map(tuple, rows)) == [(1, 11, "2026-03-08 02:30:00"), (2, 11, "2026-03-08 23:30:00"),
+                                        (3, 11, "2026-03-08 23:30:00")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_presence_drain_matches_sequential_model(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
