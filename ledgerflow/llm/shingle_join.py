@@ -28,7 +28,7 @@ from ledgerflow.llm.words import WordReader, mix, shingle_sets
 from ledgerflow.session import materialize
 
 BAND_RATIO = 1.3
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 8_000_000
 
 
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
