@@ -1,7 +1,7 @@
 """Scores documents for abuse by a lexicon learned from labels, matched through misspellings.
 
-The lexicon holds the words, and the stems of words, that labelled abusive documents use and others do
-not. It is kept as a trie. A word of a text meets it through a Levenshtein automaton: trie and automaton
+The lexicon holds the words, and the stems of words, that labelled abusive documents use more often than
+others, each weighed by how much more often. It is kept as a trie. A word of a text meets it through a Levenshtein automaton: trie and automaton
 are walked together, so that only terms within one edit are ever reached. Each match is weighed by the
 words around it: inside quotation marks or next to a reporting word it is likely quoted, not meant.
 The total is turned into a probability by a logistic curve fitted on labelled documents.
@@ -24,7 +24,8 @@ from ledgerflow.llm.samples import labelled_sample
 
 WORD = re.compile(r"[^\W_]+(?:[@$!*]+[^\W_]+)*")
 STEMS = range(4, 8)
-MIN_SHARE, MIN_PRECISION = 0.03, 0.95
+# Abusive texts that must use a term, and the log-odds that count as a weight of 1.
+MIN_TEXTS, WEIGHT_UNIT = 3, 3.0
 FUZZY_LENGTH = 5
 CONTEXT = 4
 MEANT, MISSPELLED, QUOTED = 1.0, 0.5, 0.2
@@ -35,16 +36,16 @@ REPORTING = frozenset("said says wrote writes called calls quoted quote word wor
 @dataclass
 class Node:
     next: dict[str, Node] = field(default_factory=dict)
-    term: bool = False
+    weight: float = 0.0
 
 
-def build_trie(terms: list[str]) -> Node:
+def build_trie(terms: dict[str, float]) -> Node:
     root = Node()
-    for term in terms:
+    for term, weight in terms.items():
         node = root
         for letter in term:
             node = node.next.setdefault(letter, Node())
-        node.term = True
+        node.weight = weight
     return root
 
 
@@ -76,46 +77,58 @@ class Automaton:
         return any(i == len(self.word) for i, _ in state)
 
 
-def near_term(trie: Node, word: str, edits: int = 1) -> bool:
-    """Whether the trie holds a term within ``edits`` of the word."""
-    automaton = Automaton(word, edits)
+def near_term(trie: Node, word: str, edits: int = 1) -> float:
+    """Weight of the heaviest term of the trie within ``edits`` of the word, 0 without any."""
+    automaton, heaviest = Automaton(word, edits), 0.0
     work = [(trie, automaton.start)]
     while work:
         node, state = work.pop()
-        if node.term and automaton.accepts(state):
-            return True
+        if node.weight > heaviest and automaton.accepts(state):
+            heaviest = node.weight
         work.extend((child, after) for letter, child in node.next.items() if (after := automaton.step(state, letter)))
-    return False
+    return heaviest
+
+
+def shortenings(word: str) -> list[str]:
+    """The word, and the word without each one of its letters."""
+    return [word, *(word[:i] + word[i + 1:] for i in range(len(word)))]
 
 
 class Lexicon:
-    def __init__(self, words: list[str], stems: list[str], ordinary: frozenset[str] = frozenset()):
-        self.words, self.stems, self.ordinary = frozenset(words), tuple(stems), ordinary
-        fuzzy = [w for w in words if len(w) >= FUZZY_LENGTH]
+    """Words and stems with their weights; a plain list gives each the weight 1."""
+
+    def __init__(self, words: dict[str, float] | list[str], stems: dict[str, float] | list[str], ordinary: frozenset[str] = frozenset()):
+        self.words, self.stems = (t if isinstance(t, dict) else dict.fromkeys(t, 1.0) for t in (words, stems))
+        self.ordinary = ordinary
+        self.starts = tuple(self.stems)
+        fuzzy = {w: n for w, n in self.words.items() if len(w) >= FUZZY_LENGTH}
         self.trie = build_trie(fuzzy)
-        # One edit leaves either half of a term as it is.
+        # One edit leaves either half of a term as it is, and makes both equal once each has lost one letter at most.
         self.heads = tuple({w[:len(w) // 2] for w in fuzzy})
         self.tails = tuple({w[len(w) // 2:] for w in fuzzy})
+        self.shortened = {short for w in fuzzy for short in shortenings(w)}
         self.longest = max(map(len, fuzzy), default=0) + 1
         self.known: dict[str, float] = {}
 
+    def listed(self, word: str) -> float:
+        """Weight of the word as it is spelled: its own or that of its heaviest stem."""
+        own = self.words.get(word, 0.0)
+        return max(own, *(w for s, w in self.stems.items() if word.startswith(s) and word != s), 0.0) if word.startswith(self.starts) else own
+
     def weight(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            if word in self.words or word.startswith(self.stems):
-                found = MEANT
-            elif (len(word) <= self.longest and (word.startswith(self.heads) or word.endswith(self.tails))
-                  and word not in self.ordinary and near_term(self.trie, word)):
-                found = MISSPELLED
-            else:
-                found = 0.0
+            found = MEANT * self.listed(word)
+            if (not found and FUZZY_LENGTH - 1 <= len(word) <= self.longest and (word.startswith(self.heads) or word.endswith(self.tails))
+                    and word not in self.ordinary and not self.shortened.isdisjoint(shortenings(word))):
+                found = MISSPELLED * near_term(self.trie, word)
             if len(self.known) > 500_000:
                 self.known.clear()
             self.known[word] = found
         return found
 
     def misspelled(self, text: str) -> set[str]:
-        return {w for w in WORD.findall(text.lower()) if self.weight(w) == MISSPELLED}
+        return {w for w in WORD.findall(text.lower()) if self.weight(w) and not self.listed(w)}
 
     def evidence(self, text: str) -> float:
         """Sum of the text's matches, each weighed by its spelling and its context."""
@@ -154,24 +167,42 @@ def count_terms(texts: DataFrame, among: frozenset[str] | None = None) -> DataFr
     return texts.select("text").mapInArrow(run, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def choose_terms(abusive: dict[str, int], others: dict[str, int]) -> Lexicon:
-    """Words used almost only in abusive texts, and stems that no single such word accounts for."""
-    telling = {t: n for t, n in abusive.items() if n >= MIN_PRECISION * (n + others.get(t, 0))}
-    words = [t for t in telling if not t.endswith("*") and len(t) >= 3]
-    stems = {t[:-1]: n for t, n in telling.items() if t.endswith("*")}
-    stems = {s: n for s, n in stems.items() if not any(w.startswith(s) and abusive[w] >= n / 2 for w in words)}
-    longer = lambda s: any(t != s and t.startswith(s) and n >= 0.95 * stems[s] for t, n in stems.items())
-    stems = sorted(s for s in stems if not longer(s))
-    return Lexicon(sorted(w for w in words if not w.startswith(tuple(stems))), stems)
+def log_odds(abusive: int, others: int, all_abusive: int, all_others: int) -> float:
+    """How much likelier abusive texts use a term than others do, as smoothed log-odds."""
+    return math.log((abusive + 0.5) * (all_others - others + 0.5) / ((all_abusive - abusive + 0.5) * (others + 0.5)))
+
+
+def surprise(abusive: int, others: int, all_abusive: int, all_others: int) -> float:
+    """Log-likelihood ratio of the term's counts against equal use by both kinds of text."""
+    share, used = all_abusive / (all_abusive + all_others), abusive + others
+    rest = all_abusive + all_others - used
+    cells = [(abusive, used * share), (others, used * (1 - share)),
+             (all_abusive - abusive, rest * share), (all_others - others, rest * (1 - share))]
+    return sum(n * math.log(n / expected) for n, expected in cells if n)
+
+
+def choose_terms(abusive: dict[str, int], others: dict[str, int], all_abusive: int, all_others: int) -> Lexicon:
+    """Words and stems that speak for abuse, without stems that a single such word accounts for.
+
+    Among many terms some are used unevenly by chance, so the evidence for a term has to outweigh their number."""
+    chance, weights = math.log(max(len(abusive), 1)), {}
+    for term, n in abusive.items():
+        counts = n, others.get(term, 0), all_abusive, all_others
+        if log_odds(*counts) > 0 and surprise(*counts) > chance:
+            weights[term] = log_odds(*counts) / WEIGHT_UNIT
+    words = {t: w for t, w in weights.items() if not t.endswith("*") and len(t) >= 3}
+    single = {t[:n] for t in words for n in STEMS if len(t) > n and abusive[t] >= abusive.get(t[:n] + "*", 0) / 2}
+    stems = {t[:-1]: w for t, w in weights.items() if t.endswith("*") and t[:-1] not in single}
+    return Lexicon({t: w for t, w in words.items() if all(stems.get(t[:n], 0) < w for n in STEMS if len(t) > n)}, stems)
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learns from ``text, toxic``. Only terms found in 3 % of the abusive texts are looked at."""
-    abusive = labelled.where("toxic = 1")
-    least = max(3, math.ceil(MIN_SHARE * abusive.count()))
-    found = {r.term: r.n for r in count_terms(abusive).where(F.col("n") >= least).toLocalIterator()}
+    """Learns from ``text, toxic``. Only terms found in ``MIN_TEXTS`` abusive texts are looked at."""
+    sizes = dict(labelled.groupBy("toxic").count().collect())
+    found = {r.term: r.n for r in count_terms(labelled.where("toxic = 1")).where(F.col("n") >= MIN_TEXTS).toLocalIterator()}
     among = frozenset(found)
-    return choose_terms(found, {r.term: r.n for r in count_terms(labelled.where("toxic = 0"), among).toLocalIterator()})
+    others = {r.term: r.n for r in count_terms(labelled.where("toxic = 0"), among).toLocalIterator()}
+    return choose_terms(found, others, sizes.get(1, 0), sizes.get(0, 0))
 
 
 def ordinary_words(labelled: DataFrame, lexicon: Lexicon) -> frozenset[str]:
@@ -189,10 +220,15 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve over ``evidence``, lightly held towards (3, -4.5)."""
     centre = np.array([3.0, -4.5])
     beta, x = centre.copy(), np.stack([np.minimum(evidence, 4.0), np.ones(len(evidence))], axis=1)
+    loss = lambda b: np.sum(np.logaddexp(0, x @ b) - toxic * (x @ b)) + 0.25 * np.sum((b - centre) ** 2)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ beta))
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -500, 500)))
         slope = x.T @ (p - toxic) + 0.5 * (beta - centre)
-        beta = beta - np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.5 * np.eye(2), slope)
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.5 * np.eye(2), slope)
+        # A full step can overshoot where few texts lie near the boundary.
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta - step
     return max(float(beta[0]), 0.5), float(beta[1])
 
 
@@ -208,7 +244,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column, sa
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     labelled = labelled_sample(documents, labels, "toxic", held_out, sample_rows)
     lexicon = learn_lexicon(labelled)
-    lexicon = Lexicon(sorted(lexicon.words), list(lexicon.stems), ordinary_words(labelled, lexicon))
+    lexicon = Lexicon(lexicon.words, lexicon.stems, ordinary_words(labelled, lexicon))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
