@@ -21,8 +21,9 @@ def apply_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that the quality classifier, fitted on the labels table, finds poor."""
-    return keep_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    """Drops documents that the quality classifier finds poor. It is fitted on all labelled documents, as few
+    poor ones are left to learn from after the rules."""
+    return keep_quality(docs, spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

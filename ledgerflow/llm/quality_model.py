@@ -202,12 +202,13 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column, thr
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
-def keep_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000) -> DataFrame:
+def keep_quality(documents: DataFrame, corpus: DataFrame, labels: DataFrame, threshold: float = 0.5, sample_rows: int = 20_000) -> DataFrame:
     """The rows whose text scores ``threshold`` or more, with their columns unchanged.
 
-    Learns from all labelled documents, up to ``sample_rows``. Without any labels every row is kept.
+    Learns from the labelled documents of ``corpus``, up to ``sample_rows``. It should hold poor documents too,
+    so not only those that earlier filters kept. Without any labels every row is kept.
     """
-    table, network = fit_quality(documents, labels, F.lit(False), sample_rows)
+    table, network = fit_quality(corpus, labels, F.lit(False), sample_rows)
     pool = _pool(table)
 
     @F.pandas_udf("double")
