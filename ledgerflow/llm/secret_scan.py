@@ -1,10 +1,10 @@
 """Finds credentials in texts, also below layers of encoding.
 
-A text is searched for credentials as it stands. Then a worklist takes each encoded piece it holds
-(percent-encoded, Unicode-escaped, base64, or base64 of gzip or zlib data), decodes it, searches the
-result, and puts the pieces found there on the list again, until nothing new turns up. A layer seen
-before in the same text is skipped, so cycles end. What is found in a decoded layer is reported at the
-place of the encoded piece in the text.
+A text is searched for credentials as it stands. Then a worklist decodes it in layers, searches each, and
+puts what is found there on the list again, until nothing new turns up. Percent and Unicode escapes are
+decoded where they stand, so that the text around them still counts; base64 pieces (also of gzip or zlib
+data) are layers of their own. A layer seen before in the same text is skipped, so cycles end. Every layer
+knows where its characters come from; what is found in an encoded piece is reported at the whole piece.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import pandas as pd
@@ -48,17 +49,16 @@ def direct_spans(text: str) -> list[Span]:
 
 
 def _text_of(data: bytes) -> str | None:
-    """Readable text in the data, unpacking gzip and zlib first; None for anything else."""
+    """The text in the data, whatever characters it holds, unpacking gzip and zlib first; None if it isn't UTF-8."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompressobj(47).decompress(data)
         except zlib.error:
             pass
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8") or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def _from_base64(piece: str) -> str | None:
@@ -71,33 +71,75 @@ def _from_base64(piece: str) -> str | None:
         return None
 
 
-def encoded_pieces(text: str) -> Iterator[tuple[int, int, str]]:
-    """``(start, end, decoded)`` of each encoded piece of one layer."""
-    if "%" in text or "\\u" in text:
-        for m in TOKEN.finditer(text):
-            if PERCENT.search(m[0]):
-                yield m.start(), m.end(), unquote(m[0], errors="replace")
-            if ESCAPED.search(m[0]):
-                plain = ESCAPED.sub(lambda u: chr(int(u[1], 16)), m[0])
-                yield m.start(), m.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    for m in BASE64.finditer(text):
+class Layer:
+    """A decoded text and the places in the original that its characters come from.
+
+    ``runs`` lists ``(at, start, end)``: from ``at`` on, characters stand one for one from ``start`` on in the
+    original, or, where ``end`` is set, each of them comes from the whole piece from ``start`` to ``end``."""
+
+    def __init__(self, text: str, runs: list[tuple[int, int, int | None]]):
+        self.text, self.runs = text, runs
+        self.starts = [at for at, _, _ in runs]
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The stretch of the original that the characters from ``start`` to ``end`` come from."""
+        at, low, whole = self.runs[bisect_right(self.starts, start) - 1]
+        last_at, last, last_whole = self.runs[bisect_right(self.starts, end - 1) - 1]
+        return low if whole is not None else low + start - at, last_whole if last_whole is not None else last + end - last_at
+
+    def unescaped(self, escape: re.Pattern[str], decode: Callable[[str], str]) -> Layer | None:
+        """The layer with each token that holds such escapes decoded in place; None without any."""
+        parts: list[str] = []
+        runs: list[tuple[int, int, int | None]] = []
+        size = at = 0
+        tokens = [m for m in TOKEN.finditer(self.text) if escape.search(m[0])]
+        for start, end in [*(m.span() for m in tokens), (len(self.text), len(self.text))]:
+            # The text up to the token keeps the places it has.
+            k = bisect_right(self.starts, at) - 1
+            while at < start and k < len(self.runs) and self.starts[k] < start:
+                begin, low, whole = self.runs[k]
+                runs.append((size + max(begin - at, 0), low if whole is not None else low + max(at - begin, 0), whole))
+                k += 1
+            plain = decode(self.text[start:end])
+            parts += [self.text[at:start], plain]
+            size += start - at
+            if plain:
+                runs.append((size, *self.origin(start, end)))
+            size, at = size + len(plain), end
+        return Layer("".join(parts), runs) if tokens else None
+
+
+def _from_percent(token: str) -> str:
+    return unquote(token, errors="replace")
+
+
+def _from_unicode(token: str) -> str:
+    return ESCAPED.sub(lambda u: chr(int(u[1], 16)), token).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def decoded_layers(layer: Layer) -> Iterator[Layer]:
+    """What one step of decoding makes of a layer."""
+    for mark, escape, decode in (("%", PERCENT, _from_percent), ("\\u", ESCAPED, _from_unicode)):
+        if mark in layer.text and (plain := layer.unescaped(escape, decode)):
+            yield plain
+    for m in BASE64.finditer(layer.text):
         decoded = _from_base64(m[0])
         if decoded is not None:
-            yield m.start(), m.end(), decoded
+            yield Layer(decoded, [(0, *layer.origin(m.start(), m.end()))])
 
 
 def hidden_spans(text: str) -> list[Span]:
-    """``(start, end, kind)`` of encoded pieces of the text that hold a credential in some layer."""
+    """``(start, end, kind)`` of the stretches of the text that hold a credential in some decoded layer."""
     found: set[Span] = set()
     seen: set[tuple[str, int]] = set()
-    work = [(decoded, start, end) for start, end, decoded in encoded_pieces(text)]
+    work = list(decoded_layers(Layer(text, [(0, 0, None)])))
     while work:
-        layer, start, end = work.pop()
-        if (layer, start) in seen:
+        layer = work.pop()
+        if (layer.text, layer.runs[0][1]) in seen:
             continue
-        seen.add((layer, start))
-        found.update((start, end, kind) for _, _, kind in direct_spans(layer))
-        work.extend((decoded, start, end) for _, _, decoded in encoded_pieces(layer))
+        seen.add((layer.text, layer.runs[0][1]))
+        found.update((*layer.origin(start, end), kind) for start, end, kind in direct_spans(layer.text))
+        work.extend(decoded_layers(layer))
     return sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
