@@ -38,7 +38,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Places every remaining document in a training sequence."""
+    """Places every remaining document, with its text, in a training sequence."""
     return pack_documents(docs)
 
 

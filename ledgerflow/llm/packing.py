@@ -20,6 +20,7 @@ from ledgerflow.session import materialize
 CAPACITY = 2048
 PER_SOURCE = 4
 BLOCK_ROWS = 8192
+WORD = "[^ \\t-\\r]+"
 
 
 class Packer:
@@ -83,12 +84,12 @@ def pack_block(sizes: list[int], sources: list, groups: list, capacity: int, per
 
 def _pack(capacity: int, per_source: int):
     def packed(rows: list[tuple]) -> pa.RecordBatch:
-        block, doc, piece, size, source, group = zip(*rows)
+        block, doc, piece, size, source, group, text = zip(*rows)
         places = pack_block(size, source, group, capacity, per_source)
         return pa.RecordBatch.from_arrays(
             [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(size, pa.int32()), pa.array(block, pa.int64()),
-             pa.array([b for b, _ in places], pa.int32()), pa.array([at for _, at in places], pa.int32())],
-            ["doc_id", "piece", "n_words", "block", "sequence", "position"])
+             pa.array([b for b, _ in places], pa.int32()), pa.array([at for _, at in places], pa.int32()), pa.array(text, pa.string())],
+            ["doc_id", "piece", "n_words", "block", "sequence", "position", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -105,25 +106,30 @@ def _pack(capacity: int, per_source: int):
 
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Where each piece of each document goes: ``doc_id, piece, n_words, block, sequence, position``.
+    """Each piece of each document and where it goes: ``doc_id, piece, n_words, block, sequence, position, text``.
 
     Sizes are words. A document longer than ``capacity`` is cut into full pieces and a rest; others stay
-    whole. A sequence is known by ``block`` and ``sequence``, and ``position`` is the piece's first word in it.
+    whole. A sequence is known by ``block`` and ``sequence``, and ``position`` is the piece's first word in it;
+    its text is that of its pieces in this order. Together the pieces of a document are its text, unchanged.
     Rows are dealt by hash into blocks of about ``block_rows`` pieces that are packed on their own, so a
     large source or copy group is spread over all blocks. Texts without words (NULL, empty, blank) need no
     room and get no row. NULL sources count as one source; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = documents.select(
-        F.col("doc_id").cast("bigint"), F.regexp_count(text, F.lit("[^ \\t-\\r]+")).alias("words"),
+        F.col("doc_id").cast("bigint"), text.alias("text"), F.regexp_count(text, F.lit(WORD)).alias("words"),
         F.xxhash64("source").alias("source"), F.xxhash64(text).alias("copies"))
+    # Words with the white space around them, so that nothing of a long text is lost between its pieces.
+    words = F.regexp_extract_all("text", F.lit(f"[ \\t-\\r]*+{WORD}+[ \\t-\\r]*+"), F.lit(0))
+    cut = F.when(F.col("words") <= capacity, F.array("text")).otherwise(F.transform(F.array(words), lambda found: F.transform(
+        F.sequence(F.lit(1), F.size(found), F.lit(capacity)), lambda start: F.array_join(F.slice(found, start, capacity), "")))[0])
     pieces = materialize(sized.where("words > 0").select(
-        "doc_id", "source", "copies", "words", F.posexplode(F.sequence(F.lit(0), F.col("words") - 1, F.lit(capacity))).alias("piece", "start"))
-        .select("doc_id", "piece", F.least(F.col("words") - F.col("start"), F.lit(capacity)).alias("size"), "source",
+        "doc_id", "source", "copies", "words", F.posexplode(cut).alias("piece", "part"))
+        .select("doc_id", "piece", F.col("part").alias("text"), F.least(F.col("words") - F.col("piece") * capacity, F.lit(capacity)).alias("size"), "source",
                 F.xxhash64("copies", "piece").alias("copies")))
     blocks = max(1, -(-pieces.count() // block_rows))
     block = F.pmod(F.xxhash64("doc_id", "piece", "copies"), F.lit(blocks))
-    return (pieces.select(block.alias("block"), "doc_id", "piece", "size", "source", "copies")
+    return (pieces.select(block.alias("block"), "doc_id", "piece", "size", "source", "copies", "text")
             .repartition("block").sortWithinPartitions("block", "doc_id", "piece", "copies")
             .mapInArrow(_pack(capacity, per_source),
-                        "doc_id bigint, piece int, n_words int, block bigint, sequence int, position int"))
+                        "doc_id bigint, piece int, n_words int, block bigint, sequence int, position int, text string"))

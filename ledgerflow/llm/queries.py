@@ -42,7 +42,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each document goes in training sequences of 2,048 words."""
-    return packing.pack_documents(_table(spark, root, "documents"))
+    return packing.pack_documents(_table(spark, root, "documents")).drop("text")
 
 
 def shard_layout(spark: SparkSession, root: str) -> DataFrame:
