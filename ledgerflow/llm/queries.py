@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    bpe, licenses, packing, quality_model, quality_rules, secret_scan, shards, shingle_join, toxicity, vector_search)
+    bpe, licenses, packing, quality_model, quality_rules, repeats, secret_scan, shards, shingle_join, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,9 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and checksums of each document's ids and decoded text."""
     return bpe.token_digests(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in passages that occur earlier, and a checksum of the rest."""
+    return repeats.drop_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
