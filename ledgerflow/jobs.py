@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing, timesheets)
+    billing, dashboard, expenses, leads, ledger, monitoring, people, recurring, registers, reports, routing, shifts, statements,
+    timesheets)
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming import balances, intake, router, sla
@@ -498,3 +499,42 @@ def time_log_list(spark: SparkSession, root: str) -> DataFrame:
 
 def time_stats(spark: SparkSession, root: str) -> DataFrame:
     return timesheets.time_stats(_t(spark, root).projects)
+
+
+def time_log_billing(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return timesheets.time_log_billing(t.projects, t.customers, t.invoices).result
+
+
+def expense_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return expenses.expense_lifecycle(_t(spark, root).expenses).result
+
+
+def recurring_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return recurring.recurring_lifecycle(_t(spark, root).recurring_invoices).result
+
+
+def recurring_invoice_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return recurring.recurring_invoice_run(t.recurring_invoices, t.sales_invoices).result
+
+
+# Accounts and agents' work -----------------------------------------------------------------------
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return statements.customer_statement(t.customers, t.invoices, t.payments)
+
+
+def invoice_families(spark: SparkSession, root: str) -> DataFrame:
+    return statements.invoice_families(_t(spark, root).invoices)
+
+
+def agent_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return shifts.agent_shifts(t.api_requests, t.users, t.lead_assignment_history)
+
+
+def lead_assignment_trail(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return shifts.lead_assignment_trail(t.lead_assignment_history, t.lead_notes, t.users)

@@ -74,6 +74,11 @@ def _sum_lines(items: Column, field: str) -> Column:
     return F.aggregate(items, zero, lambda acc, x: (acc + priced_line(x)[field]).cast(EXACT_SUM))
 
 
+def line_totals(items: str) -> tuple[Column, Column]:
+    """Taxable value and tax of an array of lines, each summed exactly and then rounded."""
+    return to_price(_sum_lines(F.col(items), "taxable")), to_price(_sum_lines(F.col(items), "tax"))
+
+
 def quote_totals(quotes: DataFrame) -> DataFrame:
     """Per quote, the sums of its lines' exact taxable value and tax beside the stored total."""
     return quotes.select(

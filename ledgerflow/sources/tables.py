@@ -91,7 +91,16 @@ SCHEMAS: dict[str, str] = {
     ),
     "expenses": (
         "id bigint, expense_no string, date date, category string, customer string, amount decimal(12,2), "
-        "billable boolean, status string, notes string, created_at timestamp_ntz, updated_at timestamp_ntz"
+        "billable boolean, status string, notes string, created_at timestamp_ntz, updated_at timestamp_ntz, "
+        "requests array<struct<request_id:bigint,received_at:timestamp_ntz,action:string,date:date,category:string,"
+        "customer:string,amount:decimal(12,2),billable:boolean,notes:string>>"
+    ),
+    "recurring_invoices": (
+        "id bigint, profile_no string, profile_name string, customer_id string, customer_name string, frequency string, "
+        "payment_terms string, start_date date, end_date date, no_end_date boolean, last_invoice_date date, "
+        f"next_invoice_date date, status string, notes string, line_items array<{QUOTE_LINE}>, "
+        "generated_invoices array<string>, created_at timestamp_ntz, updated_at timestamp_ntz, "
+        "requests array<struct<request_id:bigint,received_at:timestamp_ntz,action:string,next_invoice_date:date,invoice_id:string>>"
     ),
     "projects": (
         "id bigint, name string, customer_id bigint, status string, budget decimal(12,2), created_at timestamp_ntz, "

@@ -8,7 +8,7 @@ from ledgerflow.session import build_session
 
 TABLES = ("departments", "users", "department_staff", "agent_red_flags", "customers", "invoices",
           "payments", "sales_invoices", "quotes", "leads", "lead_notes", "api_requests",
-          "expenses", "projects", "lead_assignment_history")
+          "expenses", "projects", "recurring_invoices", "lead_assignment_history")
 
 
 def data_root(scale: str) -> str:

@@ -4,7 +4,8 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.plans import (
-    billing, dashboard, leads, ledger, monitoring, people, registers, reports, routing, timesheets)
+    billing, dashboard, expenses, leads, ledger, monitoring, people, recurring, registers, reports, routing, shifts, statements,
+    timesheets)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -89,9 +90,17 @@ CASES = {
     "project_list": (jobs.project_list, timesheets.PROJECT_LIST_SQL),
     "time_log_list": (jobs.time_log_list, timesheets.TIME_LOG_LIST_SQL),
     "time_stats": (jobs.time_stats, timesheets.TIME_STATS_SQL),
+    "time_log_billing": (jobs.time_log_billing, timesheets.TIME_LOG_BILLING_SQL),
+    "expense_lifecycle": (jobs.expense_lifecycle, expenses.EXPENSE_LIFECYCLE_SQL),
+    "recurring_lifecycle": (jobs.recurring_lifecycle, recurring.RECURRING_LIFECYCLE_SQL),
+    "customer_statement": (jobs.customer_statement, statements.CUSTOMER_STATEMENT_SQL),
+    "invoice_families": (jobs.invoice_families, statements.INVOICE_FAMILIES_SQL),
+    "agent_shifts": (jobs.agent_shifts, shifts.AGENT_SHIFTS_SQL),
+    "lead_assignment_trail": (jobs.lead_assignment_trail, shifts.LEAD_ASSIGNMENT_TRAIL_SQL),
+    "recurring_invoice_run": (jobs.recurring_invoice_run, recurring.RECURRING_INVOICE_RUN_SQL),
 }
 
-ORDERED = {"ar_aging", "monthly_expenses", "new_assignments", "project_list", "time_log_list", "invoice_details", "quote_details", "customer_balances", "recent_invoices",
+ORDERED = {"ar_aging", "lead_assignment_trail", "monthly_expenses", "new_assignments", "project_list", "time_log_list", "invoice_details", "quote_details", "customer_balances", "recent_invoices",
            "monthly_overview", "customer_ledger", "invoice_register", "approval_queue",
            "rejected_invoices", "payment_register", "customer_page", "quote_page", "lead_list",
            "due_reminders", "unassigned_social_leads", "assignments_on_day", "sales_invoice_register"}
