@@ -5,7 +5,8 @@ The join is exact and never compares all pairs of documents:
 1. **Routing.** Sets are put into bands of similar size. Two sets of a band that are similar enough
    differ in at most ``d`` shingles, so when each set is dealt by hash into more than ``d`` parts, at
    least one part is the same in both. Sets that share a part's hash are routed to the same family;
-   families are the connected components of "shares a part", and no link leaves a family.
+   families are the connected components of "shares a part", and no link leaves a family. One common
+   phrase must not join unrelated texts, so parts with a single shingle are used only as a last resort.
 2. **Tiles.** A family is cut into tiles of bounded size; one too large for a tile is spread over
    cells by size band and hash, and every pair of cells that may hold a link is a tile.
 3. **Comparison.** Within a tile every set has a bitmap on which each shingle toggles one bit. Two
@@ -31,44 +32,62 @@ BAND_RATIO = 1.3
 TILE_SHINGLES = 8_000_000
 
 
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each band, and per band the most shingles two linked sets can differ in and the
-    number of parts its sets are dealt into."""
+# Ways to deal a set into parts: the hash to deal by, and the fewest shingles of a part that gives a key.
+DEALS = ((0, 2), (1, 2), (2, 2), (3, 2), (0, 1), (0, 0))
+
+
+def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """First size of each band, and the number of parts its sets are dealt into.
+
+    There are always more parts than two linked sets can differ in. Where possible there are also, by the
+    Poisson law, a seventh more parts with two shingles or more than that.
+    """
     first = [1]
     while first[-1] < 1 << 40:
         first.append(max(first[-1] + 1, int(first[-1] * BAND_RATIO)))
     first = np.array(first)
-    differ = 2 * (first[1:] - 1) * (100 - percent) // (100 + percent)
-    return first, differ, differ + 2 + differ // 10
+    apart = 2 * (100 - percent) / (100 + percent)
+    held = np.arange(12, 1, -0.1)
+    fits = (1 - np.exp(-held) * (1 + held)) / held >= 1.15 * apart
+    share = max(1.1 * apart, 1 / held[fits][0] if fits.any() else 0)
+    return first, (share * (first[1:] - 1)).astype(np.int64) + 2
 
 
 def part_keys(values: np.ndarray, owners: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Routing keys of the given sets, and the set each key belongs to.
 
-    Sets near a band's upper end also get keys of the next band. An empty part gives a key only where
-    a set has so many of them that a linked set might share nothing else.
+    Sets near a band's upper end also get keys of the next band. A set is dealt in one way after the other
+    until it has more parts with keys than a linked set can differ in. No link is lost: of two linked sets
+    take the one that stops first. One of its last parts is the same in the other set, which was dealt in
+    that way too.
     """
-    first, differ, parts = size_bands(percent)
+    first, parts = size_bands(percent)
     band = np.searchsorted(first, sizes, side="right") - 1
     keys, of = [], []
     for step in (0, 1):
-        to = band + step
-        taking = sizes > 0
+        to = np.maximum(band + step, 0)
+        dealt = sizes > 0
         if step:
-            taking &= 100 * sizes >= percent * first[to]
-        width = np.where(taking, parts[np.maximum(to, 0)], 0)
-        offset = np.concatenate([[0], np.cumsum(width)])
-        mine = taking[owners]
-        slot = offset[owners[mine]] + ((values[mine] >> np.uint64(20)) % np.maximum(width, 1).astype(np.uint64)[owners[mine]]).astype(np.int64)
-        total = np.zeros(offset[-1], dtype=np.uint64)
-        np.add.at(total, slot, mix(values[mine] + np.uint64(1)))
-        filled = np.bincount(slot, minlength=offset[-1]) > 0
-        owner = np.repeat(np.arange(len(sizes)), width)
-        empties = np.bincount(owner[~filled], minlength=len(sizes))
-        keep = filled | (empties >= width - differ[np.maximum(to, 0)])[owner]
-        place = (np.arange(offset[-1]) - offset[owner]).astype(np.uint64)
-        keys.append(mix(total + mix(place * np.uint64(1024) + to[owner].astype(np.uint64)))[keep])
-        of.append(owner[keep])
+            dealt &= 100 * sizes >= percent * first[to]
+        differ = (100 - percent) * (sizes + np.minimum(first[to + 1] - 1, 100 * sizes // percent)) // (100 + percent)
+        for salt, least in DEALS:
+            if not dealt.any():
+                break
+            width = np.where(dealt, parts[to], 0)
+            offset = np.concatenate([[0], np.cumsum(width)])
+            mine = dealt[owners]
+            place = mix(values[mine] + np.uint64(salt << 32)) % np.maximum(width, 1).astype(np.uint64)[owners[mine]]
+            slot = offset[owners[mine]] + place.astype(np.int64)
+            total = np.zeros(offset[-1], dtype=np.uint64)
+            np.add.at(total, slot, mix(values[mine] + np.uint64(1)))
+            held = np.bincount(slot, minlength=offset[-1])
+            owner = np.repeat(np.arange(len(sizes)), width)
+            place = (np.arange(offset[-1]) - offset[owner]).astype(np.uint64)
+            # Larger parts of the first deal have their keys already when it is the turn of smaller ones.
+            new = held >= 2 if least == 2 else held == least
+            keys.append(mix(total + mix(place * np.uint64(4096) + (to[owner] * 4 + salt).astype(np.uint64)))[new])
+            of.append(owner[new])
+            dealt = dealt & (np.bincount(owner[held >= least], minlength=len(sizes)) <= differ)
     return np.concatenate(keys), np.concatenate(of)
 
 
