@@ -17,7 +17,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -92,13 +92,14 @@ class MergeTransducer:
             known = self.next_to[pair] = not left or self.merged(left + right) == [left, right]
         return known
 
-    def encode(self, text: str) -> list[str]:
-        """Tokens of a text that fits the window: longest first, stepping back where nothing may follow."""
+    def encode(self, text: str, context: str = "") -> list[str]:
+        """Tokens of a text that fits the window and follows the token ``context``: longest first, stepping
+        back where nothing may follow."""
         tokens: list[str] = []
         whole, reach, follows, n = self.whole, self.reach.get, self.next_to.get, len(text)
         # Places that no tokenization of the text so far can end at; a symbol is never cut.
         dead = {n - 1} if text.endswith(WORD_END) else set()
-        start, end, before = 0, min(n, reach(text[:START], START - 1)), ""
+        start, end, before = 0, min(n, reach(text[:START], START - 1)), context
         while start < n:
             while end > start:
                 token = text[start:end]
@@ -116,52 +117,43 @@ class MergeTransducer:
                 dead.add(start)
                 end = start - 1
                 start -= len(tokens.pop())
-                before = tokens[-1] if tokens else ""
+                before = tokens[-1] if tokens else context
         return tokens
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
-        """Tokens of a stream of symbols, each as soon as no further symbol can change it."""
-        window, origin = "", 0
-        # Per open position the token that ends there; the text before ``settled`` has been emitted.
-        last: dict[int, str] = {}
-        settled, before, at = 0, "", 0
+        """Tokens of a stream of symbols. When the window is full, all tokens are emitted that no further
+        symbol can change; what is left at the end fits the window."""
+        window, context, full = "", "", 4 * self.lookahead
         for symbol in symbols:
-            window += symbol
-            at += len(symbol)
-            for start in range(max(settled, at - self.lookahead), at):
-                token = window[start - origin:]
-                left = before if start == settled else last.get(start)
-                if left is not None and token in self.whole and self.may_follow(left, token):
-                    last[at] = token
-                    break
-            if at - settled >= 4 * self.lookahead:
-                for token in self._common(last, settled, at):
+            if len(window) >= full:
+                settled = self._settled(window, context)
+                for token in settled:
                     yield token
-                    settled, before = settled + len(token), token
-                last = {p: t for p, t in last.items() if p > settled}
-                keep = max(origin, min(settled, at - self.lookahead))
-                window, origin = window[keep - origin:], keep
-        yield from self._path(last, settled, at)
-
-    def _path(self, last: dict[int, str], settled: int, at: int) -> list[str]:
-        path = []
-        while at > settled:
-            path.append(last[at])
-            at -= len(last[at])
-        return path[::-1]
-
-    def _common(self, last: dict[int, str], settled: int, at: int) -> list[str]:
+                    window, context = window[len(token):], token
+                full = 4 * self.lookahead if settled else 2 * full
+            window += symbol
+        yield from self.encode(window, context)
+
+    def _settled(self, window: str, context: str) -> list[str]:
         """What the tokenizations that a later token can still build on all begin with."""
-        common = self._path(last, settled, at)
-        for end in range(max(settled, at - self.lookahead), at):
-            if end == settled or end in last:
-                same = 0
-                for mine, other in zip(common, self._path(last, settled, end)):
-                    if mine != other:
-                        break
-                    same += 1
-                common = common[:same]
-        return common
+        # Per place the only token that can end there.
+        last: dict[int, str] = {0: context}
+        for end in range(1, len(window) + 1):
+            for start in range(max(0, end - self.lookahead), end):
+                token = window[start:end]
+                if start in last and token in self.whole and self.may_follow(last[start], token):
+                    last[end] = token
+                    break
+
+        def path(end: int) -> list[str]:
+            tokens = []
+            while end:
+                tokens.append(last[end])
+                end -= len(last[end])
+            return tokens[::-1]
+
+        open_ = [path(end) for end in range(len(window) - self.lookahead, len(window) + 1) if end in last]
+        return [tokens[0] for tokens in takewhile(lambda tokens: len(set(tokens)) == 1, zip(*open_))]
 
 
 class WordCodec:
@@ -201,10 +193,7 @@ class WordCodec:
         ids = self.known.get(word)
         if ids is None:
             marked = word + WORD_END
-            if len(word) <= 4 * self.transducer.lookahead:
-                tokens = self.transducer.encode(marked)
-            else:
-                tokens = self.transducer.stream(chain(word[:-1], [marked[-2:]]))
+            tokens = self.transducer.stream(chain(word[:-1], [marked[-2:]]))
             ids = tuple(map(self.ids.__getitem__, tokens))
             if len(self.known) >= CACHED:
                 self.known.clear()
@@ -215,12 +204,13 @@ class WordCodec:
         """The text's words in the characters that stand for their bytes."""
         if text.isascii() and not OTHER.search(text):
             return self.split.findall(text.lower())
-        if OTHER.search(text):
+        lower = unicodedata.normalize("NFC", text).lower()
+        # Some capitals among the Latin letters have small forms outside them.
+        if OTHER.search(text) or OTHER.search(lower):
             # Case and letter classes of later Unicode versions differ; the library's own tables decide.
             text = self.reference.normalizer.normalize_str(text)
             return [word for word, _ in self.reference.pre_tokenizer.pre_tokenize_str(text)]
-        words = self.split.findall(unicodedata.normalize("NFC", text).lower())
-        return [w if w.isascii() else w.encode("utf-8").decode("latin-1").translate(self.symbols) for w in words]
+        return [w if w.isascii() else w.encode("utf-8").decode("latin-1").translate(self.symbols) for w in self.split.findall(lower)]
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
