@@ -84,8 +84,9 @@ def append_log(leaves: DataFrame) -> DataFrame:
     largest = leaves.agg(F.max("total")).first()[0] or 0
     nodes, base, log = leaves.select("tree", "total", "index", "hash"), 0, None
     while log is None or WIDTH ** base < largest:
-        block = F.shiftright("index", WIDTH_BITS * BUILDER_LEVELS).alias("block")
-        built = materialize(nodes.groupBy("tree", block).applyInPandas(_builder(base), LOG))
+        # Dealt by block as well, so that a tree with most of the leaves is not built by one task.
+        blocks = nodes.withColumn("block", F.shiftright("index", WIDTH_BITS * BUILDER_LEVELS)).repartition("tree", "block")
+        built = materialize(blocks.groupBy("tree", "block").applyInPandas(_builder(base), LOG))
         log = built if log is None else log.union(built)
         base += BUILDER_LEVELS
         nodes = built.where(F.col("level") == base).select("tree", "total", "index", "hash")
