@@ -29,10 +29,11 @@ from ledgerflow.session import shared_dir
 MINIMISER_WORDS = 3
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _OTHER = np.uint64(0xC2B2AE3D27D4EB4F)
-SPANS = "doc_id bigint, text_key bigint, first bigint, last bigint"
-PIECES = f"minimiser bigint, {SPANS}, piece binary"
-SPAN_NAMES = ["doc_id", "text_key", "first", "last"]
-PIECE_NAMES = ["minimiser", *SPAN_NAMES, "piece"]
+# A place is a number: the hash of the text, then the word's number in 32 bits.
+PLACE_BITS = 32
+PIECE_NAMES = ["minimiser", "doc_id", "place", "piece"]
+PIECES = "minimiser int, doc_id bigint, place bigint, piece binary"
+SPANS = "length int, doc_id bigint, place bigint"
 
 
 def _runs(words: np.ndarray, width: int) -> np.ndarray:
@@ -53,17 +54,17 @@ def _runs(words: np.ndarray, width: int) -> np.ndarray:
 
 
 class Places:
-    """Windows in the order ``(doc_id, text_key, first)``, with two fingerprints each."""
+    """Windows with two fingerprints each; ``doc_id`` and place tell which is earlier."""
 
     def __init__(self, *columns: np.ndarray):
         self.columns = columns
 
     @classmethod
-    def of(cls, words: Words, at: np.ndarray, width: int, docs: np.ndarray, keys: np.ndarray, firsts: np.ndarray) -> Places:
-        """The windows that start at the words ``at``; the other arrays describe the texts that hold them."""
+    def of(cls, words: Words, at: np.ndarray, width: int, docs: np.ndarray, places: np.ndarray) -> Places:
+        """The windows that start at the words ``at``, given the document and place at which each text begins."""
         text = np.searchsorted(words.bounds, at, side="right") - 1
         return cls(_runs(words.hashes, width)[at], _runs(mix(words.hashes ^ _OTHER), width)[at],
-                   docs[text], keys[text], firsts[text] + at - words.bounds[text])
+                   docs[text], places[text] + at - words.bounds[text])
 
     def take(self, which: np.ndarray) -> Places:
         return Places(*(c[which] for c in self.columns))
@@ -99,17 +100,16 @@ class Places:
         return again[own:], first[own:], both.take(some[np.unique(earliest[~new])])
 
 
-def _spans(places: Places, width: int) -> pa.RecordBatch:
+def _spans(windows: Places, width: int) -> pa.RecordBatch:
     """Words covered by the given windows, neighbouring and overlapping windows joined."""
-    _, _, doc, key, first = places.columns
-    order = np.lexsort([first, key, doc])
-    doc, key, first = doc[order], key[order], first[order]
+    doc, place = windows.columns[2:]
+    order = np.lexsort([place, doc])
+    doc, place = doc[order], place[order]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]) | (first[1:] > first[:-1] + width)
+    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + width)
     starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(order))[:len(starts)] - 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c) for c in (doc[starts], key[starts], first[starts], first[ends] + width)], ["doc_id", "text_key", "first", "last"])
+    length = place[np.append(starts[1:], len(order)) - 1] + width - place[starts]
+    return pa.RecordBatch.from_arrays([pa.array(length.astype(np.int32)), pa.array(doc[starts]), pa.array(place[starts])], ["length", "doc_id", "place"])
 
 
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,22 +120,23 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_pieces(width: int):
-    """The pieces that travel, and as rows without a piece the spans already known to repeat."""
+    """The pieces that travel, and the spans already known to repeat: rows without a piece, which hold the
+    number of words instead of a minimiser."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, known = WordReader(fold=False), None
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.int64) << PLACE_BITS
             for words in reader.read(batch.column(2)):
                 rows = slice(words.first_row, words.first_row + len(words.bounds) - 1)
-                docs, keys = ids[rows], texts[rows]
+                docs, begins = ids[rows], texts[rows]
                 at, text = _windows(words, width)
                 if not len(at):
                     continue
-                places = Places.of(words, at, width, docs, keys, np.zeros(len(docs), dtype=np.int64))
+                places = Places.of(words, at, width, docs, begins)
                 again, first, known = places.compare(known)
                 if again.any():
                     spans = _spans(places.take(again), width)
-                    yield pa.RecordBatch.from_arrays([spans.column(0), *spans.columns, pa.nulls(len(spans), pa.binary())], PIECE_NAMES)
+                    yield pa.RecordBatch.from_arrays([*spans.columns, pa.nulls(len(spans), pa.binary())], PIECE_NAMES)
                 at, text = at[first], text[first]
                 if not len(at):
                     continue
@@ -148,10 +149,9 @@ def _cut_pieces(width: int):
                 ends = at[np.append(starts[1:], len(at)) - 1] + width - 1
                 data, own = words.bytes.tobytes(), text[starts]
                 pieces = [data[a:b] for a, b in zip(words.starts[at[starts]].tolist(), words.ends[ends].tolist())]
-                start = at[starts] - words.bounds[own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(short[least[starts]].view(np.int64)), pa.array(docs[own]), pa.array(keys[own]), pa.array(start),
-                     pa.array(start), pa.array(pieces, pa.binary())], PIECE_NAMES)
+                    [pa.array(short[least[starts]].astype(np.uint32).view(np.int32)), pa.array(docs[own]),
+                     pa.array(begins[own] + at[starts] - words.bounds[own]), pa.array(pieces, pa.binary())], PIECE_NAMES)
 
     return run
 
@@ -161,15 +161,15 @@ def _mark_repeats(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, known, bucket = WordReader(fold=False), None, None
         for batch in batches:
-            found = batch.filter(pc.is_null(batch.column(5)))
-            yield found.select(SPAN_NAMES)
-            batch = batch.filter(pc.is_valid(batch.column(5)))
-            minimisers, docs, keys, firsts = (batch.column(i).to_numpy() for i in range(4))
-            for words in reader.read(batch.column(5)):
+            found = batch.filter(pc.is_null(batch.column(3)))
+            yield pa.RecordBatch.from_arrays(found.columns[:3], ["length", "doc_id", "place"])
+            batch = batch.filter(pc.is_valid(batch.column(3)))
+            minimisers, docs, begins = (batch.column(i).to_numpy() for i in range(3))
+            for words in reader.read(batch.column(3)):
                 rows = slice(words.first_row, words.first_row + len(words.bounds) - 1)
                 of = minimisers[rows]
                 at, text = _windows(words, width)
-                places = Places.of(words, at, width, docs[rows], keys[rows], firsts[rows])
+                places = Places.of(words, at, width, docs[rows], begins[rows])
                 again, first, _ = places.compare(known if of[0] == bucket else None)
                 if again.any():
                     yield _spans(places.take(again), width)
@@ -222,10 +222,13 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
 
     ``text_key`` is the hash of the text. Spans of one document may overlap.
     """
-    keyed = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
+    keyed = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_key"), "text")
     pieces = keyed.mapInArrow(_cut_pieces(window), PIECES)
-    return (pieces.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id", "text_key", "first")
-            .mapInArrow(_mark_repeats(window), SPANS))
+    spans = (pieces.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id", "place")
+             .mapInArrow(_mark_repeats(window), SPANS))
+    first = F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    return spans.select("doc_id", F.shiftright("place", PLACE_BITS).cast("int").alias("text_key"), first.alias("first"),
+                        (first + F.col("length")).alias("last"))
 
 
 def drop_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -246,8 +249,8 @@ def drop_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     # A written table has a known size, so that the texts stay where they are if the spans are few.
     folder = shared_dir(spark, "repeats", uuid.uuid4().hex)
     (repeated_spans(documents, window).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-     .mapInArrow(_join_spans, "doc_id bigint, text_key bigint, spans array<struct<first: bigint, last: bigint>>").write.parquet(folder))
+     .mapInArrow(_join_spans, "doc_id bigint, text_key int, spans array<struct<first: bigint, last: bigint>>").write.parquet(folder))
     spans = spark.read.parquet(folder)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").withColumn("text_key", F.xxhash64("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").withColumn("text_key", F.hash("text"))
     return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_texts, "doc_id bigint, n_words bigint, n_removed bigint, text string")
