@@ -14,6 +14,7 @@ from ledgerflow.plans import (
     billing, dashboard, expenses, leads, ledger, monitoring, people, recurring, registers, reports, routing, shifts, statements,
     timesheets)
 from ledgerflow.sources import requests
+from ledgerflow.sources.outbox import Outbox
 from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming import balances, intake, router, sla
 
@@ -538,3 +539,12 @@ def agent_shifts(spark: SparkSession, root: str) -> DataFrame:
 def lead_assignment_trail(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return shifts.lead_assignment_trail(t.lead_assignment_history, t.lead_notes, t.users)
+
+
+def post_notices(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Posts all approval, quote and reminder notices that the outbox in ``folder`` doesn't hold yet; returns the outbox."""
+    outbox = Outbox(spark, folder)
+    outbox.append("approval", approval_notices(spark, root), "invoice_id")
+    outbox.append("quote", quote_notices(spark, root), "id")
+    outbox.append("reminder", reminder_notices(spark, root), "request_id")
+    return outbox.read()

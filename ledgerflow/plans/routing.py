@@ -94,6 +94,16 @@ def history_rows(assigned: DataFrame, reason: str, assigned_by: Column | None =
         F.lit(False).alias("notified"))
 
 
+def append_history(lead_assignment_history: DataFrame, run: Run) -> DataFrame:
+    """Next lead_assignment_history: the run's hand-overs follow the stored ones with ids of their own."""
+    new = run.extras["history"]
+    top = lead_assignment_history.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    order = [F.col("lead_id"), F.col("assigned_date"), F.col("assigned_to")]
+    ranked = rank_within(new, [], order, id_bucket("lead_id"), "_rank").withColumn("id", top + F.col("_rank"))
+    receipts = F.array().cast(lead_assignment_history.schema["receipts"].dataType)
+    return lead_assignment_history.unionByName(ranked.withColumn("receipts", receipts).select(*lead_assignment_history.columns))
+
+
 def assign_round_robin(leads: DataFrame, department_staff: DataFrame, agent_red_flags: DataFrame,
                        as_of: str = LEAD_AS_OF, reason: str = "auto_round_robin") -> Run:
     """Every waiting lead to its department's eligible agents in rotation, with a fresh deadline."""
