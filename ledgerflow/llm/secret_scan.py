@@ -10,7 +10,7 @@ knows where its characters come from; what is found in an encoded piece is repor
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -35,6 +35,12 @@ TOKEN = re.compile(r"[!-~]+")
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 ESCAPED = re.compile(r"\\u([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The same over several lines, as mail and key files write it.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{40,}+\r?\n)+[A-Za-z0-9+/_-]+={0,2}")
+# How gzip and zlib data begin in base64, right after a slash.
+PACKED = re.compile(r"/(?=H4sI|eAE|eF4|eJ|eN)")
+# Compressed data is unpacked and searched in pieces of this many bytes, which overlap by so many characters.
+PIECE, OVERLAP = 1 << 20, 1 << 12
 
 Span = tuple[int, int, int]
 
@@ -48,27 +54,55 @@ def direct_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
-def _text_of(data: bytes) -> str | None:
-    """The text in the data, whatever characters it holds, unpacking gzip and zlib first; None if it isn't UTF-8."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Pieces of what gzip or zlib data holds, all its parts one after the other; nothing for other data."""
+    while data:
+        part, rest = zlib.decompressobj(47), data
         try:
-            data = zlib.decompressobj(47).decompress(data)
+            while not part.eof:
+                piece = part.decompress(rest, PIECE)
+                rest = part.unconsumed_tail
+                if piece:
+                    yield piece
+                elif not rest:
+                    break
         except zlib.error:
-            pass
-    try:
-        return data.decode("utf-8") or None
-    except UnicodeDecodeError:
-        return None
+            return
+        data = part.unused_data
+
 
+def _texts_of(data: bytes) -> Iterator[str]:
+    """The text in the data, unpacked first if it is compressed, in overlapping pieces. Bytes that are not
+    UTF-8 are replaced, so that they hide nothing around them."""
+    state, tail = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        for piece in _unpacked(data):
+            text = tail + state.decode(piece)
+            yield text
+            tail = text[-OVERLAP:]
+    if not tail and data:
+        yield data.decode("utf-8", "replace")
 
-def _from_base64(piece: str) -> str | None:
+
+def _from_base64(piece: str) -> Iterator[str]:
     piece = piece.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(piece) % 4 == 1:
-        return None
-    try:
-        return _text_of(base64.b64decode(piece + "=" * (-len(piece) % 4)))
-    except binascii.Error:
-        return None
+    piece = piece[:len(piece) - (len(piece) % 4 == 1)]
+    yield from _texts_of(base64.b64decode(piece + "=" * (-len(piece) % 4)))
+
+
+def _base64_starts(piece: str) -> set[int]:
+    """Where encoded data may begin: at the start, or after a slash that belongs to a path before it.
+
+    One start of each remainder by four is enough to decode all that follows, except for compressed data,
+    which must be met at its first byte."""
+    starts, at = {0}, piece.find("/") + 1
+    remainders = {0}
+    while at and len(remainders) < 4:
+        if at % 4 not in remainders:
+            remainders.add(at % 4)
+            starts.add(at)
+        at = piece.find("/", at) + 1
+    return starts | {m.end() for m in PACKED.finditer(piece)}
 
 
 class Layer:
@@ -123,23 +157,33 @@ def decoded_layers(layer: Layer) -> Iterator[Layer]:
         if mark in layer.text and (plain := layer.unescaped(escape, decode)):
             yield plain
     for m in BASE64.finditer(layer.text):
-        decoded = _from_base64(m[0])
-        if decoded is not None:
+        for start in _base64_starts(m[0]) if "/" in m[0] else (0,):
+            for decoded in _from_base64(m[0][start:]):
+                yield Layer(decoded, [(0, *layer.origin(m.start() + start, m.end()))])
+    for m in WRAPPED.finditer(layer.text):
+        for decoded in _from_base64("".join(m[0].split())):
             yield Layer(decoded, [(0, *layer.origin(m.start(), m.end()))])
 
 
 def hidden_spans(text: str) -> list[Span]:
     """``(start, end, kind)`` of the stretches of the text that hold a credential in some decoded layer."""
     found: set[Span] = set()
-    seen: set[tuple[str, int]] = set()
-    work = list(decoded_layers(Layer(text, [(0, 0, None)])))
+    seen: set[tuple[bytes, int]] = set()
+    # Layers are made one at a time, so that a small text which unpacks to a large one is never held whole.
+    work = [decoded_layers(Layer(text, [(0, 0, None)]))]
     while work:
-        layer = work.pop()
-        if (layer.text, layer.runs[0][1]) in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        name = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), layer.runs[0][1]
+        if name in seen:
             continue
-        seen.add((layer.text, layer.runs[0][1]))
+        seen.add(name)
         found.update((*layer.origin(start, end), kind) for start, end, kind in direct_spans(layer.text))
-        work.extend(decoded_layers(layer))
+        work.append(decoded_layers(layer))
     return sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
