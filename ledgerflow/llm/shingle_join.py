@@ -30,6 +30,8 @@ from ledgerflow.session import materialize
 
 BAND_RATIO = 1.3
 TILE_SHINGLES = 8_000_000
+# Routing keys that a task holds while it contracts them; more are contracted in several portions.
+CONTRACT_KEYS = 1 << 20
 
 
 # Ways to deal a set into parts: the hash to deal by, and the fewest shingles of a part that gives a key.
@@ -110,9 +112,29 @@ def _digest(size: int):
     return run
 
 
+def contract(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer ``(key, id)`` pairs that connect the same keys and ids as the given ones.
+
+    Ids that share keys, directly or through others, become one group. Each distinct key stays once, with the
+    lowest id of its group; every other id stays with one of its keys, which leads it there.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, ids = keys[order], ids[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    nodes, roots = spanning_forest(ids[1:][~new[1:]], ids[:-1][~new[1:]])
+    lowest = ids[new]
+    at = np.searchsorted(nodes, lowest)
+    joined = at < len(nodes)
+    joined[joined] = nodes[at[joined]] == lowest[joined]
+    lowest[joined] = roots[at[joined]]
+    distinct, first = np.unique(ids, return_index=True)
+    first = first[np.isin(distinct, nodes, assume_unique=True)]
+    return np.concatenate([keys[new], keys[first]]), np.concatenate([lowest, ids[first]])
+
+
 def _route(size: int, percent: int):
-    """Routing keys of every set; a task sends those of equal sets once."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Routing keys of the task's sets, contracted, so that a large group of copies sends its keys once a task."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         reader, routed = WordReader(), set()
         for batch in batches:
             for words in reader.read(batch.column(0)):
@@ -125,7 +147,23 @@ def _route(size: int, percent: int):
                 owners = sets.owners()
                 mine = fresh[owners]
                 keys, of = part_keys(sets.values[mine], owners[mine], np.where(fresh, sizes, 0), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[of])], ["key", "set_id"])
+                yield keys.view(np.int64), ids[of]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = 0, []
+
+        def flush() -> pa.RecordBatch:
+            keys, ids = contract(*(np.concatenate(part) for part in zip(*waiting)))
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], ["key", "set_id"])
+
+        for keys, ids in pairs(batches):
+            waiting.append((keys, ids))
+            held += len(keys)
+            if held >= CONTRACT_KEYS:
+                yield flush()
+                held, waiting = 0, []
+        if held:
+            yield flush()
 
     return run
 
