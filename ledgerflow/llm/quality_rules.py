@@ -1,14 +1,13 @@
 """Filters documents by many weak quality rules whose reliability is estimated from the corpus itself.
 
-Each rule looks at one property of a text and votes good or bad, or abstains. No rule rejects a document
-alone. Expectation-maximisation over the counts of vote patterns estimates how often each rule is right
-and how common good documents are; both give every document a posterior probability of being good.
+Each rule looks at one property of a text and votes good or bad, or abstains. Expectation-maximisation over
+the counts of vote patterns estimates how often each rule is right and how common its fault is; both give
+every document a posterior probability of being good. A rule that often errs rejects no document alone.
 Everything on the way is a column expression.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,50 +98,56 @@ def votes() -> dict[str, Column]:
 
 @dataclass
 class RuleModel:
-    """Share of good documents, and per rule how often it votes right on good and on bad ones."""
+    """What the rules are worth. Documents are good or have one fault, which one of the rules looks for.
 
-    good: float
-    right: dict[str, tuple[float, float]]
+    Per rule: ``fault`` is the share of documents with its fault, ``hit`` how often it accuses these, and
+    ``alarm`` how often it accuses all others.
+    """
+
+    fault: dict[str, float]
+    hit: dict[str, float]
+    alarm: dict[str, float]
 
-    def log_odds(self, vote) -> float | Column:
-        """Sum of the evidence for "good"; ``vote(name, if_good, if_bad)`` picks the term of each rule."""
-        total = math.log(self.good / (1 - self.good))
-        for name, (on_good, on_bad) in self.right.items():
-            total = total + vote(name, math.log(on_good / (1 - on_bad)), math.log((1 - on_good) / on_bad))
-        return total
+    def odds(self, name: str) -> dict[int | None, float]:
+        """Per vote of a rule, how much likelier its fault is than a good document."""
+        prior = self.fault[name] / (1 - sum(self.fault.values()))
+        hit, alarm = self.hit[name], self.alarm[name]
+        return {0: prior * hit / alarm, 1: prior * (1 - hit) / (1 - alarm), None: prior}
 
     def probability(self, rules: dict[str, Column]) -> Column:
-        odds = self.log_odds(lambda name, if_good, if_bad: F.coalesce(
-            F.when(rules[name] == 1, if_good).when(rules[name] == 0, if_bad), F.lit(0.0)))
-        return 1 / (1 + F.exp(-odds))
+        """Posterior probability that a document is good."""
+        against = F.lit(0.0)
+        for name in self.fault:
+            odds = self.odds(name)
+            against = against + F.when(rules[name] == 0, odds[0]).when(rules[name] == 1, odds[1]).otherwise(odds[None])
+        return 1 / (1 + against)
 
 
-def estimate(patterns: list[tuple[tuple[int | None, ...], int]], names: list[str], rounds: int = 50) -> RuleModel:
+def estimate(patterns: list[tuple[tuple[int | None, ...], int]], names: list[str], rounds: int = 500) -> RuleModel:
     """Expectation-maximisation over vote patterns and their counts.
 
-    There are at most ``3 ** rules`` patterns, whatever the size of the corpus. A bad document mostly has
-    one fault, so a rule is expected to miss most of them but to accuse few good ones. It counts as if it
-    had been seen so on 200 good and 20 bad documents. Its limits are set so wide that it accuses at most
-    one good document in 200; the estimate keeps to that, so that faults which never occur together, rare
-    votes or an empty corpus can't turn its meaning round.
+    There are at most ``3 ** rules`` patterns, whatever the size of the corpus. A rule that errs accuses
+    documents with other faults as often as good ones, and that is what tells errors from faults. Where votes
+    say little, rules count as seen to accuse one of 200 documents wrongly and 18 of 20 rightly.
     """
-    model = RuleModel(0.8, {name: (0.995, 0.3) for name in names})
+    model = RuleModel(dict.fromkeys(names, 0.05), dict.fromkeys(names, 0.9), dict.fromkeys(names, 0.005))
+    total = sum(count for _, count in patterns)
     for _ in range(rounds):
-        good = bad = 0.0
-        hits = {name: [199.0, 200.0, 6.0, 20.0] for name in names}
+        odds = [model.odds(name) for name in names]
+        share, hits, faulty, alarms, others = ([0.0] * len(names) for _ in range(5))
         for pattern, count in patterns:
-            votes_of = dict(zip(names, pattern))
-            odds = model.log_odds(lambda n, if_good, if_bad: 0.0 if votes_of[n] is None else if_good if votes_of[n] else if_bad)
-            weight = count / (1 + math.exp(-odds))
-            good, bad = good + weight, bad + count - weight
-            for name, vote in votes_of.items():
+            against = [of[vote] for of, vote in zip(odds, pattern)]
+            for i, vote in enumerate(pattern):
+                mine = count * against[i] / (1 + sum(against))
+                share[i] += mine
                 if vote is not None:
-                    h = hits[name]
-                    h[0], h[1] = h[0] + weight * vote, h[1] + weight
-                    h[2], h[3] = h[2] + (count - weight) * (1 - vote), h[3] + count - weight
-        within = lambda x, low: min(max(x, low), 0.999)
-        model = RuleModel((good + 8) / (good + bad + 10),
-                          {n: (within(h[0] / h[1], 0.995), within(h[2] / h[3], 0.15)) for n, h in hits.items()})
+                    faulty[i] += mine
+                    others[i] += count - mine
+                    hits[i] += mine * (1 - vote)
+                    alarms[i] += (count - mine) * (1 - vote)
+        model = RuleModel({n: (x + 1) / (total + 20) for n, x in zip(names, share)},
+                          {n: (x + 18) / (y + 20) for n, x, y in zip(names, hits, faulty)},
+                          {n: (x + 1) / (y + 200) for n, x, y in zip(names, alarms, others)})
     return model
 
 
