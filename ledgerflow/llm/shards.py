@@ -8,6 +8,7 @@ back to its row number. Shards take the shuffled places in turn: their counts di
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.words import mix
-from ledgerflow.session import materialize
+from ledgerflow.session import shared_dir
 
 ROUNDS = 6
 
@@ -54,17 +55,18 @@ def row_at_place(place: np.ndarray, total: int, seed: int) -> np.ndarray:
     return _walk(place, total, seed, range(ROUNDS - 1, -1, -1))
 
 
-def number_rows(rows: DataFrame, name: str = "row_number") -> DataFrame:
-    """Numbers all rows from 0 in the order of all their columns.
+def number_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Adds ``row_number``, from 0 in the order of ``keys`` (by default all columns).
 
     The order, and so each number, does not depend on partitions or on the order in the files. Rows
-    equal in every column are interchangeable; a random column lets a large group of them spread over
-    several tasks.
+    equal in every key are interchangeable; a random column lets a large group of them spread over
+    several tasks. The ordered rows are written to the shared folder, as they are read twice.
     """
-    columns = rows.columns
-    ordered = materialize(
-        rows.withColumn("_tie", F.rand()).repartitionByRange(*columns, "_tie").sortWithinPartitions(*columns)
-        .select(*columns, F.monotonically_increasing_id().alias("_at")))
+    keys = keys or rows.columns
+    folder = shared_dir(rows.sparkSession, "ordered", uuid.uuid4().hex)
+    (rows.withColumn("_tie", F.rand()).repartitionByRange(*keys, "_tie").sortWithinPartitions(*keys)
+     .select(*rows.columns, F.monotonically_increasing_id().alias("_at")).write.parquet(folder))
+    ordered = rows.sparkSession.read.parquet(folder)
     # One row per task; an id holds its task's number above bit 33.
     counts = dict(ordered.groupBy(F.shiftright("_at", 33)).count().collect())
     before, starts = 0, []
@@ -72,21 +74,21 @@ def number_rows(rows: DataFrame, name: str = "row_number") -> DataFrame:
         starts.append(before)
         before += counts.get(task, 0)
     start = F.element_at(F.lit(starts or [0]).cast("array<bigint>"), (F.shiftright("_at", 33) + 1).cast("int"))
-    return ordered.withColumn(name, start + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at")
+    return ordered.withColumn("row_number", start + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at")
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0, keys: list[str] | None = None) -> DataFrame:
     """Adds ``row_number``, ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0 without gaps) to each row.
 
-    Shard sizes differ by one row at most. The same rows and seed always give the same result. Columns
-    must be sortable and may hold NULLs (sorted first); repeated rows get places of their own. An
+    Shard sizes differ by one row at most. The same rows and seed always give the same result, provided that
+    rows equal in ``keys`` (by default all columns) are equal. Keys must be sortable and may hold NULLs (sorted first); repeated rows get places of their own. An
     empty table gives an empty result. Input columns called ``row_number``, ``shard`` or ``slot`` raise
     ``ValueError``: rename them first.
     """
     taken = {"row_number", "shard", "slot", "_at", "_tie"} & {c.lower() for c in rows.columns}
     if taken:
         raise ValueError(f"columns already present: {sorted(taken)}")
-    numbered = number_rows(rows)
+    numbered = number_rows(rows, keys)
     total = numbered.count()
 
     @F.pandas_udf("bigint")
@@ -99,16 +101,31 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
             .withColumn("slot", F.floor(F.col("_at") / F.lit(shards)).cast("bigint")).drop("_at"))
 
 
+def write_shards(rows: DataFrame, folder: str, shards: int = 16, seed: int = 0, keys: list[str] | None = None) -> DataFrame:
+    """Writes the shuffled rows as Parquet, one subfolder ``shard=N`` for each shard, and returns the written table.
+
+    Each file holds a run of slots in order, and tasks get equal shares of the rows, whatever the number of
+    shards. ``folder`` must not exist yet. See ``shuffle_into_shards`` for the rest; an empty table is written
+    as an empty one.
+    """
+    placed = shuffle_into_shards(rows, shards, seed, keys)
+    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(folder))
+    return rows.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
 def document_layout(documents: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
-    """The shard and slot of every document, without its text.
+    """Writes the documents with their texts into shards and describes what each shard holds.
 
     ``size`` is the number of UTF-8 bytes of the text plus 1 (NULL counts as empty) and ``text_crc32``
     their checksum. ``law`` is ``rows``: shard counts differ by one at most. ``grown_shard`` is NULL,
-    since one more shard would move rows between all of them. Other columns are ignored.
+    since one more shard would move rows between all of them. Written are
+    ``doc_id``, ``text``, a hash of the text and the row's place.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select(F.col("doc_id").cast("bigint"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
-                            F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(rows, shards, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "row_number")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    folder = shared_dir(documents.sparkSession, "shards", uuid.uuid4().hex)
+    written = write_shards(rows, folder, shards, seed, keys=["doc_id", "text_hash"])
+    text = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number")
