@@ -21,6 +21,8 @@ MARKS = "!?"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
+# How often a rule accuses documents with its fault. Votes can't tell: those it misses look like good ones.
+HIT = 0.9
 
 
 def _bind(value: Column, body) -> Column:
@@ -100,19 +102,17 @@ def votes() -> dict[str, Column]:
 class RuleModel:
     """What the rules are worth. Documents are good or have one fault, which one of the rules looks for.
 
-    Per rule: ``fault`` is the share of documents with its fault, ``hit`` how often it accuses these, and
-    ``alarm`` how often it accuses all others.
+    Per rule: ``fault`` is the share of documents with its fault, and ``alarm`` how often it accuses others.
     """
 
     fault: dict[str, float]
-    hit: dict[str, float]
     alarm: dict[str, float]
 
     def odds(self, name: str) -> dict[int | None, float]:
         """Per vote of a rule, how much likelier its fault is than a good document."""
         prior = self.fault[name] / (1 - sum(self.fault.values()))
-        hit, alarm = self.hit[name], self.alarm[name]
-        return {0: prior * hit / alarm, 1: prior * (1 - hit) / (1 - alarm), None: prior}
+        alarm = self.alarm[name]
+        return {0: prior * HIT / alarm, 1: prior * (1 - HIT) / (1 - alarm), None: prior}
 
     def probability(self, rules: dict[str, Column]) -> Column:
         """Posterior probability that a document is good."""
@@ -128,25 +128,22 @@ def estimate(patterns: list[tuple[tuple[int | None, ...], int]], names: list[str
 
     There are at most ``3 ** rules`` patterns, whatever the size of the corpus. A rule that errs accuses
     documents with other faults as often as good ones, and that is what tells errors from faults. Where votes
-    say little, rules count as seen to accuse one of 200 documents wrongly and 18 of 20 rightly.
+    say little, a rule counts as seen to accuse one of 200 documents wrongly.
     """
-    model = RuleModel(dict.fromkeys(names, 0.05), dict.fromkeys(names, 0.9), dict.fromkeys(names, 0.005))
+    model = RuleModel(dict.fromkeys(names, 0.05), dict.fromkeys(names, 0.005))
     total = sum(count for _, count in patterns)
     for _ in range(rounds):
         odds = [model.odds(name) for name in names]
-        share, hits, faulty, alarms, others = ([0.0] * len(names) for _ in range(5))
+        share, alarms, others = ([0.0] * len(names) for _ in range(3))
         for pattern, count in patterns:
             against = [of[vote] for of, vote in zip(odds, pattern)]
             for i, vote in enumerate(pattern):
                 mine = count * against[i] / (1 + sum(against))
                 share[i] += mine
                 if vote is not None:
-                    faulty[i] += mine
                     others[i] += count - mine
-                    hits[i] += mine * (1 - vote)
                     alarms[i] += (count - mine) * (1 - vote)
         model = RuleModel({n: (x + 1) / (total + 20) for n, x in zip(names, share)},
-                          {n: (x + 18) / (y + 20) for n, x, y in zip(names, hits, faulty)},
                           {n: (x + 1) / (y + 200) for n, x, y in zip(names, alarms, others)})
     return model
 
