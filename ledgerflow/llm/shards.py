@@ -65,7 +65,7 @@ def number_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     keys = keys or rows.columns
     folder = shared_dir(rows.sparkSession, "ordered", uuid.uuid4().hex)
     (rows.withColumn("_tie", F.rand()).repartitionByRange(*keys, "_tie").sortWithinPartitions(*keys)
-     .select(*rows.columns, F.monotonically_increasing_id().alias("_at")).write.parquet(folder))
+     .select(*rows.columns, F.monotonically_increasing_id().alias("_at")).write.option("compression", "zstd").parquet(folder))
     ordered = rows.sparkSession.read.parquet(folder)
     # One row per task; an id holds its task's number above bit 33.
     counts = dict(ordered.groupBy(F.shiftright("_at", 33)).count().collect())
@@ -110,7 +110,7 @@ def write_shards(rows: DataFrame, folder: str, shards: int = 16, seed: int = 0,
     """
     placed = shuffle_into_shards(rows, shards, seed, keys)
     (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
+     .write.option("compression", "zstd").partitionBy("shard").parquet(folder))
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
