@@ -181,26 +181,6 @@ def _mark_repeats(width: int):
     return run
 
 
-def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins the overlapping and neighbouring spans of each text."""
-    for batch in batches:
-        lists = batch.column(2)
-        text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        first, last = (c.to_numpy() for c in lists.flatten().flatten())
-        order = np.lexsort([first, text])
-        text, first, last = text[order], first[order], last[order]
-        # Spans of a text come after all of the texts before it, so one running maximum serves all.
-        shift = text * (last.max(initial=0) + 1)
-        reach = np.maximum.accumulate(last + shift) - shift
-        new = np.ones(len(text), dtype=bool)
-        new[1:] = (text[1:] != text[:-1]) | (first[1:] > reach[:-1])
-        starts = np.flatnonzero(new)
-        spans = pa.StructArray.from_arrays([pa.array(first[starts]), pa.array(reach[np.append(starts[1:], len(text)) - 1])], ["first", "last"])
-        bounds = np.searchsorted(text[starts], np.arange(len(lists) + 1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)], ["doc_id", "text_key", "spans"])
-
-
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
@@ -246,11 +226,11 @@ def drop_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     if window < MINIMISER_WORDS:
         raise ValueError(f"a window needs at least {MINIMISER_WORDS} words")
     spark = documents.sparkSession
-    # A written table has a known size, so that the texts stay where they are if the spans are few.
+    # A written table has a known size, so that the texts stay where they are if the spans are few. The spans are
+    # gathered after they are read, so that they are dealt by text once, for that and for meeting the texts.
     folder = shared_dir(spark, "repeats", uuid.uuid4().hex)
-    (repeated_spans(documents, window).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-     .mapInArrow(_join_spans, "doc_id bigint, text_key int, spans array<struct<first: bigint, last: bigint>>").write.parquet(folder))
-    spans = spark.read.parquet(folder)
+    repeated_spans(documents, window).write.parquet(folder)
+    spans = (spark.read.parquet(folder).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").withColumn("text_key", F.hash("text"))
     return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_texts, "doc_id bigint, n_words bigint, n_removed bigint, text string")
