@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import (
-    billing, dashboard, expenses, leads, ledger, monitoring, people, recurring, registers, reports, routing, shifts, statements,
-    timesheets)
+    billing, cash, dashboard, expenses, leads, ledger, merging, monitoring, people, recurring, registers, replay, reports, routing, shifts,
+    statements, timesheets)
 from ledgerflow.sources import requests
 from ledgerflow.sources.outbox import Outbox
 from ledgerflow.sources.tables import Tables
@@ -541,6 +541,30 @@ def lead_assignment_trail(spark: SparkSession, root: str) -> DataFrame:
     return shifts.lead_assignment_trail(t.lead_assignment_history, t.lead_notes, t.users)
 
 
+def gst_return(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return statements.gst_return(t.invoices, t.customers)
+
+
+def cash_application_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cash.cash_application_run(t.payments, t.invoices, t.customers)
+
+
+def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return cash.cash_forecast(_t(spark, root).payments)
+
+
+def customer_merge_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return merging.customer_merge_run(t.customers, t.invoices, t.payments, t.quotes, t.projects).result
+
+
+def ledger_replay(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return replay.ledger_replay(t.api_requests, t.invoices, t.payments, t.customers).result
+
+
 def post_notices(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Posts all approval, quote and reminder notices that the outbox in ``folder`` doesn't hold yet; returns the outbox."""
     outbox = Outbox(spark, folder)

@@ -1,4 +1,4 @@
-"""Accounts over many documents: customer statements and families of follow-up invoices."""
+"""Accounts over many documents: customer statements, families of follow-up invoices and the GST summary."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import MONEY, MONEY_SUM, day, sum0
 from ledgerflow.operators.roots import chain_roots
 from ledgerflow.operators.running import running_sum
+from ledgerflow.plans.billing import tax_split_columns
 
 
 def customer_statement(customers: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -77,3 +78,36 @@ SELECT f.root AS root_id, COUNT(*) AS invoices, MAX(f.links)::INT AS depth,
   COALESCE(SUM(i.paid_amount) FILTER (WHERE i.status = 'Approved'), 0)::DECIMAL(22,2) AS received
 FROM f JOIN invoices i ON i.id = f.id GROUP BY f.root
 """
+
+
+def gst_return(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Taxable value and tax per month, buyer's GSTIN, tax rate and currency, as filed each month.
+
+    Follow-up invoices are not new sales and don't count. Buyers without a GSTIN are filed together under ''.
+    Invoices are added up per customer before the customers are looked up, so a large one isn't one task.
+    """
+    split = tax_split_columns()
+    sums = {"taxable": MONEY_SUM, "igst": "decimal(23,3)", "cgst": "decimal(23,3)", "sgst": "decimal(23,3)"}
+    sold = invoices.where(F.col("status").isin("Approved", "Paid") & F.col("invoice_date").isNotNull() & F.col("original_invoice_id").isNull()).select(
+        F.trunc("invoice_date", "month").alias("month"), F.col("customer_id").alias("_buyer"),
+        F.coalesce("tax_percent", F.lit(0)).cast("decimal(5,2)").alias("tax_percent"), F.coalesce("currency", F.lit("")).alias("currency"),
+        F.col("subtotal").alias("taxable"), *[split[c].alias(c) for c in ("igst", "cgst", "sgst")])
+    per_buyer = sold.groupBy("month", "_buyer", "tax_percent", "currency").agg(
+        F.count("*").alias("invoices"), *[sum0(c, t).alias(c) for c, t in sums.items()])
+    gstin = customers.select(F.col("id").cast("string").alias("_id"), F.upper(F.trim("gstin")).alias("gstin"))
+    return (per_buyer.join(gstin, F.col("_buyer") == F.col("_id"), "left")
+            .groupBy("month", F.coalesce("gstin", F.lit("")).alias("gstin"), "tax_percent", "currency")
+            .agg(F.sum("invoices").alias("invoices"), *[sum0(c, t).alias(c) for c, t in sums.items()]))
+
+
+GST_RETURN_SQL = """
+SELECT date_trunc('month', i.invoice_date)::DATE AS month, COALESCE(upper(trim(c.gstin)), '') AS gstin,
+  COALESCE(i.tax_percent, 0)::DECIMAL(5,2) AS tax_percent, COALESCE(i.currency, '') AS currency, COUNT(*) AS invoices,
+  SUM(COALESCE(i.subtotal, 0))::DECIMAL(22,2) AS taxable,
+  SUM(CASE WHEN i.tax_type = 'IGST' THEN COALESCE(i.tax_amount, 0) ELSE 0 END)::DECIMAL(23,3) AS igst,
+  SUM(CASE WHEN i.tax_type = 'IGST' THEN 0 ELSE COALESCE(i.tax_amount, 0) * 0.5 END)::DECIMAL(23,3) AS cgst,
+  SUM(CASE WHEN i.tax_type = 'IGST' THEN 0 ELSE COALESCE(i.tax_amount, 0) * 0.5 END)::DECIMAL(23,3) AS sgst
+FROM invoices i LEFT JOIN customers c ON c.id::VARCHAR = i.customer_id
+WHERE i.status IN ('Approved', 'Paid') AND i.invoice_date IS NOT NULL AND i.original_invoice_id IS NULL
+GROUP BY 1, 2, 3, 4
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.plans import (
-    billing, dashboard, expenses, leads, ledger, monitoring, people, recurring, registers, reports, routing, shifts, statements,
+    billing, cash, dashboard, expenses, leads, ledger, merging, monitoring, people, recurring, registers, reports, routing, shifts, statements,
     timesheets)
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -97,6 +97,10 @@ CASES = {
     "invoice_families": (jobs.invoice_families, statements.INVOICE_FAMILIES_SQL),
     "agent_shifts": (jobs.agent_shifts, shifts.AGENT_SHIFTS_SQL),
     "lead_assignment_trail": (jobs.lead_assignment_trail, shifts.LEAD_ASSIGNMENT_TRAIL_SQL),
+    "gst_return": (jobs.gst_return, statements.GST_RETURN_SQL),
+    "cash_application_run": (jobs.cash_application_run, cash.CASH_APPLICATION_RUN_SQL),
+    "cash_forecast": (jobs.cash_forecast, cash.CASH_FORECAST_SQL),
+    "customer_merge_run": (jobs.customer_merge_run, merging.CUSTOMER_MERGE_RUN_SQL),
     "recurring_invoice_run": (jobs.recurring_invoice_run, recurring.RECURRING_INVOICE_RUN_SQL),
 }
 
