@@ -182,6 +182,19 @@ def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["node", "root"])
 
 
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One bitmap per set, wide enough for the last and longest one, on which each value toggles one bit."""
+    bits = 64
+    while bits < 2 * len(sets[-1]) and bits < 1 << 16:
+        bits *= 2
+    maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
+    for row, values in enumerate(sets):
+        at, times = np.unique(values % np.uint64(bits), return_counts=True)
+        at = at[times % 2 == 1]
+        np.bitwise_or.at(maps[row], (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return maps
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For sorted arrays of distinct values: the lowest index reachable by links from each of them.
 
@@ -192,31 +205,30 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    bits = 64
-    while bits < 2 * sizes[-1] and bits < 1 << 16:
-        bits *= 2
-    maps = np.zeros((n, bits // 64), dtype=np.uint64)
-    for row, i in enumerate(order):
-        at, times = np.unique(sets[i] % np.uint64(bits), return_counts=True)
-        at = at[times % 2 == 1]
-        np.bitwise_or.at(maps[row], (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
     label = np.arange(n)
     upto = np.searchsorted(100 * sizes, 100 * 100 * sizes // percent, side="right")
-    for i in range(n - 1):
-        rest = np.arange(i + 1, upto[i])
-        rest = rest[label[rest] != label[i]]
-        if not len(rest) or not sizes[i]:
-            continue
-        apart = np.bitwise_count(maps[rest] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        for j in rest[apart * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)]:
-            if label[i] == label[j]:
+    begin = int(np.searchsorted(sizes, 1))
+    while begin < n:
+        # Only sets up to twice as long, and those they may be linked to, have bitmaps at a time: one long set
+        # must not widen the bitmaps of all short ones.
+        end = int(np.searchsorted(sizes, 2 * sizes[begin], side="right"))
+        maps = _bitmaps([sets[i] for i in order[begin:upto[end - 1]]])
+        for i in range(begin, end):
+            rest = np.arange(i + 1, upto[i])
+            rest = rest[label[rest] != label[i]]
+            if not len(rest):
                 continue
-            both = np.concatenate([sets[order[i]], sets[order[j]]])
-            both.sort(kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            if 100 * common >= percent * (len(both) - common):
-                low, high = sorted((label[i], label[j]))
-                label[label == high] = low
+            apart = np.bitwise_count(maps[rest - begin] ^ maps[i - begin]).sum(axis=1, dtype=np.int64)
+            for j in rest[apart * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)]:
+                if label[i] == label[j]:
+                    continue
+                both = np.concatenate([sets[order[i]], sets[order[j]]])
+                both.sort(kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                if 100 * common >= percent * (len(both) - common):
+                    low, high = sorted((label[i], label[j]))
+                    label[label == high] = low
+        begin = end
     out = np.empty(n, dtype=np.int64)
     out[order] = order[label]
     return out
