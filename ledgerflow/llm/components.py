@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +27,16 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[rest], nodes[label[rest]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    a = b = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        a, b = spanning_forest(np.concatenate([a, batch.column(0).to_numpy()]),
-                               np.concatenate([b, batch.column(1).to_numpy()]))
-    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["node", "root"])
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (``node, root``: two bigint ends of each edge), where
     ``root`` is the smallest node reachable; roots themselves have no row.
 
-    Each task first reduces its own edges to a forest. Then stars are formed in turn around larger
+    Fewest edges travel if each task gives a forest (``spanning_forest``) of its own. Stars are formed in turn around larger
     and smaller neighbours until nothing changes, which takes a number of steps logarithmic in the
     number of nodes; every step is a few grouped minima and joins, and is checkpointed. Loops and
     repeated edges change nothing; edges with a NULL end are ignored.
     """
-    stars = materialize(edges.select("node", "root").dropna().mapInArrow(_contract, "node bigint, root bigint"))
+    stars = materialize(edges.select("node", "root").dropna())
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % (1 << 31))).first()

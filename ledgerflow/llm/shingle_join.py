@@ -235,7 +235,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(size: int, percent: int):
-    def links(ids: list[int], texts: list[str]) -> pa.RecordBatch:
+    def links(ids: list[int], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         reader, sets, names = WordReader(), [], []
         for words in reader.read(pa.array(texts, pa.large_string())):
             found = shingle_sets(words, size)
@@ -245,20 +245,22 @@ def _compare(size: int, percent: int):
         names = np.array(list(mine), dtype=np.int64)
         root = linked(list(mine.values()), percent) if len(mine) > 1 else np.arange(len(mine))
         apart = root != np.arange(len(mine))
-        return pa.RecordBatch.from_arrays([pa.array(names[apart]), pa.array(names[root[apart]])], ["node", "root"])
+        return names[apart], names[root[apart]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, ids, texts = None, [], []
+        tile, ids, texts, found = None, [], [], [(np.zeros(0, dtype=np.int64),) * 2]
         for batch in batches:
             for t, i, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if t != tile and ids:
-                    yield links(ids, texts)
+                    found.append(links(ids, texts))
                     ids, texts = [], []
                 tile = t
                 ids.append(i)
                 texts.append(text)
         if ids:
-            yield links(ids, texts)
+            found.append(links(ids, texts))
+        a, b = spanning_forest(*map(np.concatenate, zip(*found)))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["node", "root"])
 
     return run
 
