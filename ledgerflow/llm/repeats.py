@@ -229,8 +229,8 @@ def drop_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     # A written table has a known size, so that the texts stay where they are if the spans are few. The spans are
     # gathered after they are read, so that they are dealt by text once, for that and for meeting the texts.
     folder = shared_dir(spark, "repeats", uuid.uuid4().hex)
-    repeated_spans(documents, window).write.parquet(folder)
-    spans = (spark.read.parquet(folder).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    repeated_spans(documents, window).write.parquet(folder, compression="zstd")
+    spans = spark.read.parquet(folder).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").withColumn("text_key", F.hash("text"))
     return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_texts, "doc_id bigint, n_words bigint, n_removed bigint, text string")
