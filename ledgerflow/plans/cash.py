@@ -61,9 +61,10 @@ def cash_application_run(payments: DataFrame, invoices: DataFrame, customers: Da
         F.col("customer_id").alias("account"), "id", "invoice_date", rest("balance_amount")).where("amount > 0 and account is not null")
     met = running_max(_spans(money, "paid_date", "receipt", "invoice").unionByName(_spans(debts, "invoice_date", "invoice", "receipt")),
                       ["account"], [F.col("start")], F.floor(F.col("start") / STRETCH), ["receipt", "invoice"])
+    # Where nothing is in common, the two may lie further apart than an amount can hold.
     later = met.where("receipt is not null and invoice is not null").select(
         F.col("receipt.id").alias("payment_id"), F.col("invoice.id").alias("invoice_id"),
-        (F.least("receipt.upto", "invoice.upto") - F.col("start")).cast(MONEY).alias("amount")).where("amount > 0")
+        F.greatest(F.least("receipt.upto", "invoice.upto") - F.col("start"), F.lit(0)).cast(MONEY).alias("amount")).where("amount > 0")
     return direct.unionByName(later)
 
 

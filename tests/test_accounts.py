@@ -62,6 +62,14 @@ def test_receipts_pay_named_and_then_oldest_invoices(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 60
 
 
+def test_receipts_of_an_account_that_owes_more_than_one_amount_can_hold(spark):
+    invoices = [{"id": i, "invoice_number": f"INV{i}", "customer_id": "1", "balance_amount": D(9_000_000_000), "status": "Approved"} for i in range(4)]
+    payments = [{"id": 1, "customer_id": "C1", "amount_received": D(5), "status": "Paid"}]
+    got = cash.cash_application_run(table(spark, "payments", payments), table(spark, "invoices", invoices),
+                                    table(spark, "customers", [{"id": 1, "customer_id": "C1"}]))
+    assert [tuple(r) for r in got.collect()] == [(1, 0, D(5))]
+
+
 def test_linked_groups_equal_a_plain_search(spark):
     rnd = random.Random(7)
     pairs = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(100, 140)] + [(5, 5), (None, 3), (900, 901), (901, 900)]
