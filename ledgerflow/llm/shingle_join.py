@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components, spanning_forest
 from ledgerflow.llm.words import WordReader, mix, shingle_sets
+from ledgerflow.operators.sieve import sieve
 from ledgerflow.session import materialize
 
 BAND_RATIO = 1.3
@@ -307,8 +308,8 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, percent: in
             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
     family = families.select(F.col("node").alias("set_id"), F.col("root").alias("family"))
     family = family.union(family.select("family", "family").distinct())
-    members = sets.join(family, "set_id").select("set_id", "family", "n_shingles", F.col("first_id").alias("doc_id"))
-    tiled = _tiles(members, percent).join(documents, "doc_id").select("tile", "set_id", "text")
+    members = materialize(sets.join(family, "set_id").select("set_id", "family", "n_shingles", F.col("first_id").alias("doc_id")))
+    tiled = _tiles(members, percent).join(sieve(documents, "doc_id", members), "doc_id").select("tile", "set_id", "text")
     links = connected_components(
         tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(
             _compare(shingle_words, percent), "node bigint, root bigint"))
@@ -326,9 +327,12 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     """One row of each group of linked texts, with all its columns.
 
     Rows are told apart by a hash of ``doc_id`` and ``text``, so repeated or missing ids do no harm; of rows
-    equal in both, one stays. Texts without words are never copies of each other.
+    equal in both, one stays. Texts without words are never copies of each other. Only rows that may have a copy
+    are shuffled.
     """
     keyed = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     groups = jaccard_components(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
-    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    copied = materialize(groups.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+                         .where("rows > 1 or key != first"))
+    chosen = sieve(keyed, "key", copied).join(copied.where("key != first"), "key", "left_anti").dropDuplicates(["key"])
+    return sieve(keyed, "key", copied, matching=False).unionByName(chosen).select("row.*")
