@@ -15,7 +15,7 @@ department in ``cogroup().applyInPandas`` over narrow integer columns, and every
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -296,54 +296,100 @@ def sla_sweep(leads: DataFrame, lead_notes: DataFrame, department_staff: DataFra
 
 # Presence requests with login drains -------------------------------------------------------------
 
-DRAIN_POINTS_OUT = ("department_id long, request_id long, t long, eligible array<long>, "
-                    "final_staff long, final_online boolean")
+DRAIN_POINTS_OUT = "department_id long, request_id long, t long, final_staff long, final_online boolean"
 DRAIN_ORDER_OUT = "department_id long, request_id long, agents array<long>, final_staff long, final_stamp long"
+DAY_US = 86_400_000_000
+
+
+class Rotation:
+    """The agents of one department by turn: those never assigned first, then those assigned longest ago.
+
+    ``turn`` holds when each agent was last assigned, or None. Only agents that were added take part.
+    """
+
+    def __init__(self, turn: dict[int, int | None]):
+        self.turn, self._heap, self._queued = turn, [], set()
+
+    def add(self, staff: int) -> None:
+        if staff not in self._queued:
+            self._queued.add(staff)
+            heapq.heappush(self._heap, (self.turn[staff] is not None, self.turn[staff] or 0, staff))
+
+    def take(self, leads: int, available: Callable[[int], bool]) -> list[int]:
+        """The next available agents, as many as ``leads`` at most. They and those found unavailable on the way
+        must be added again to take part later."""
+        out = []
+        while self._heap and len(out) < leads:
+            staff = heapq.heappop(self._heap)[2]
+            self._queued.remove(staff)
+            if available(staff):
+                out.append(staff)
+        return out
+
+
+class Presence:
+    """Who is online in one department, as its presence events are applied in arrival order.
+
+    ``rows`` mixes 'member' (a=staff, t=last assignment, flag=online), 'event' (a=staff, b=request id,
+    t=received_at, flag=is_online) and 'absent' (a=staff, b=day).
+    """
+
+    def __init__(self, rows: pd.DataFrame):
+        members = rows[rows.kind == "member"]
+        self.online = {int(r.a): bool(r.flag) for r in members.itertuples(index=False)}
+        self.stamps = {int(r.a): None if pd.isna(r.t) else int(r.t) for r in members.itertuples(index=False)}
+        self.absent = {(int(r.a), int(r.b)) for r in rows[rows.kind == "absent"].itertuples(index=False)}
+        self.events, self.today = rows[rows.kind == "event"].sort_values(["t", "b"]), None
+
+    def eligible(self, staff: int) -> bool:
+        return self.online[staff] and (staff, self.today) not in self.absent
+
+    def logins(self) -> Iterator[tuple[int, int, int]]:
+        """Agent, request and time of each login, once it is applied."""
+        for ev in self.events.itertuples(index=False):
+            staff = int(ev.a)
+            if staff in self.online:
+                self.online[staff] = bool(ev.flag)
+                if ev.flag:
+                    self.today = int(ev.t) // DAY_US
+                    yield staff, int(ev.b), int(ev.t)
 
 
 def _drain_points(rows: pd.DataFrame) -> pd.DataFrame:
     """Fold one department's presence events in arrival order into its drain points.
 
     A drain point is a login at which some agent is eligible (online, not absent that day); the
-    leads it drains are decided later, in parallel. ``rows`` mixes 'member' (a=staff, flag=online),
-    'event' (a=staff, b=request id, t=received_at, flag=is_online) and 'absent' (a=staff, b=day).
+    leads it drains are decided later, in parallel.
     """
-    dep = int(rows["department_id"].iloc[0])
-    members = rows[rows.kind == "member"]
-    online = {int(r.a): bool(r.flag) for r in members.itertuples(index=False)}
-    absent = {(int(r.a), int(r.b)) for r in rows[rows.kind == "absent"].itertuples(index=False)}
-    out = []
-    for ev in rows[rows.kind == "event"].sort_values(["t", "b"]).itertuples(index=False):
-        staff, t = int(ev.a), int(ev.t)
-        if staff not in online:
-            continue
-        online[staff] = bool(ev.flag)
-        if not ev.flag:
-            continue
-        today = t // 86_400_000_000
-        eligible = sorted(m for m, on in online.items() if on and (m, today) not in absent)
-        if eligible:
-            out.append((dep, int(ev.b), t, eligible, None, None))
-    out += [(dep, None, None, None, m, on) for m, on in online.items()]
-    return pd.DataFrame(out, columns=["department_id", "request_id", "t", "eligible", "final_staff", "final_online"])
+    dep, presence = int(rows["department_id"].iloc[0]), Presence(rows)
+    out = [(dep, request, t, None, None) for staff, request, t in presence.logins()
+           if presence.eligible(staff) or any(map(presence.eligible, presence.online))]
+    out += [(dep, None, None, m, on) for m, on in presence.online.items()]
+    return pd.DataFrame(out, columns=["department_id", "request_id", "t", "final_staff", "final_online"])
 
 
 def _drain_orders(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fold one department's drain points, with the number of leads each drains, over the
-    rotation: each drain orders its eligible agents by last assignment (never first, then id) and
-    lead k of the drain goes to agent k mod n; the agents' stamps then move on."""
-    dep = int(rows["department_id"].iloc[0])
-    stamps = {int(r.staff): (None if pd.isna(r.t) else int(r.t))
-              for r in rows[rows.kind == "member"].itertuples(index=False)}
+    """Fold one department's presence events again, now with the number of leads that each login drains
+    ('drain': a=leads, b=request id), over the rotation: each drain orders its eligible agents by last
+    assignment (never first, then id) and lead k of the drain goes to agent k mod n; the agents' stamps
+    then move on. Agents whose turn doesn't come are not listed."""
+    dep, presence = int(rows["department_id"].iloc[0]), Presence(rows)
+    leads = {int(r.b): int(r.a) for r in rows[rows.kind == "drain"].itertuples(index=False)}
+    stamps, rotation, day = presence.stamps, Rotation(presence.stamps), None
     out = []
-    for d in rows[rows.kind == "drain"].sort_values(["t", "request_id"]).itertuples(index=False):
-        t, m = int(d.t), int(d.leads)
-        order = sorted((int(s) for s in d.eligible), key=lambda s: (stamps.get(s) is not None, stamps.get(s) or 0, s))
+    for staff, request, t in presence.logins():
+        # Who was absent on one day may take leads again on the next.
+        for s in presence.online if day != presence.today else [staff]:
+            if presence.eligible(s):
+                rotation.add(s)
+        day, m = presence.today, leads.get(request, 0)
+        order = rotation.take(m, presence.eligible)
         n = len(order)
         for p, s in enumerate(order):
-            if p < m:
-                stamps[s] = t + p + n * ((m - 1 - p) // n)
-        out.append((dep, int(d.request_id), order, None, None))
+            stamps[s] = t + p + n * ((m - 1 - p) // n)
+            rotation.add(s)
+        if order:
+            out.append((dep, request, order, None, None))
     out += [(dep, None, None, s, st) for s, st in stamps.items()]
     return pd.DataFrame(out, columns=["department_id", "request_id", "agents", "final_staff", "final_stamp"])
 
@@ -374,24 +420,18 @@ def presence_drain(api_requests: DataFrame, users: DataFrame, department_staff:
         "department_id", F.lit("absent").alias("kind"), F.col("staff_id").alias("a"),
         F.datediff(F.col("flag_date"), F.lit("1970-01-01").cast("date")).cast("bigint").alias("b"),
         null_long.alias("t"), F.lit(None).cast("boolean").alias("flag"))
-    points_all = materialize(events.unionByName(members).unionByName(absent)
-                             .groupBy("department_id").applyInPandas(_drain_points, DRAIN_POINTS_OUT))
-    points = points_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "t", "eligible")
+    log = materialize(events.unionByName(members).unionByName(absent))
+    points_all = materialize(log.groupBy("department_id").applyInPandas(_drain_points, DRAIN_POINTS_OUT))
+    points = points_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "t")
     waiting = leads.filter(F.col("assigned_to").isNull() & F.col("department_id").isNotNull()).select(
         "department_id", "id", "created_at", epoch_micros("created_at").alias("_c"))
     matched = next_event(waiting, points.withColumn("_tt", from_epoch_micros("t")),
                          ["department_id"], "created_at", "_tt", "request_id", "_drain", bucket_seconds)
     matched = matched.filter(F.col("_drain").isNotNull()).withColumn("request_id", F.col("_drain.id")).drop("_drain")
     counts = matched.groupBy("department_id", "request_id").agg(F.count(F.lit(1)).alias("leads"))
-    drains = points.join(counts, ["department_id", "request_id"], "left").select(
-        "department_id", F.lit("drain").alias("kind"), null_long.alias("staff"), "request_id", "t", "eligible",
-        F.coalesce("leads", F.lit(0)).alias("leads"))
-    member_rows = department_staff.select(
-        "department_id", F.lit("member").alias("kind"), F.col("staff_id").alias("staff"), null_long.alias("request_id"),
-        epoch_micros("last_assigned_at").alias("t"), F.lit(None).cast("array<bigint>").alias("eligible"),
-        F.lit(None).cast("bigint").alias("leads"))
-    orders_all = materialize(drains.unionByName(member_rows).groupBy("department_id")
-                             .applyInPandas(_drain_orders, DRAIN_ORDER_OUT))
+    drains = counts.select("department_id", F.lit("drain").alias("kind"), F.col("leads").alias("a"), F.col("request_id").alias("b"),
+                           null_long.alias("t"), F.lit(None).cast("boolean").alias("flag"))
+    orders_all = materialize(log.unionByName(drains).groupBy("department_id").applyInPandas(_drain_orders, DRAIN_ORDER_OUT))
     orders = orders_all.filter(F.col("request_id").isNotNull()).select("department_id", "request_id", "agents")
     ranked = rank_within(matched, ["department_id", "request_id"], [F.asc("created_at"), F.asc("id")],
                          time_bucket("created_at", bucket_seconds), "_rank")

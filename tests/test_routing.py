@@ -228,3 +228,11 @@ def test_presence_drain_matches_sequential_model(spark, scale):
     want = _sequential_drain(changes, _pandas(folder, "department_staff"), _pandas(folder, "leads"),
                              _pandas(folder, "agent_red_flags"))
     assert got == want
+
+
+def test_a_drain_lists_only_the_agents_whose_turn_comes():
+    members = [(1, "member", s, None, s, True) for s in range(1, 41)]
+    logins = [(1, "event", s, 100 + s, 1000 * s, True) for s in range(1, 41)]
+    drained = [(1, "drain", 2, 100 + s, None, None) for s in range(1, 41)]
+    rows = routing._drain_orders(pd.DataFrame(members + logins + drained, columns=["department_id", "kind", "a", "b", "t", "flag"]))
+    assert [list(a) for a in rows.agents if a is not None] == [[1 + i % 40, 2 + i % 40] for i in range(0, 80, 2)]
