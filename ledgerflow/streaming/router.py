@@ -23,7 +23,7 @@ from ledgerflow.functions.columns import epoch_micros, from_epoch_micros
 from ledgerflow.operators.asof import next_event
 from ledgerflow.operators.ranking import rank_within, time_bucket
 from ledgerflow.plans.leads import SLA_MINUTES
-from ledgerflow.plans.routing import ABSENT_AFTER_FLAGS
+from ledgerflow.plans.routing import ABSENT_AFTER_FLAGS, DAY_US, Rotation
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.requests import PAYLOAD, field_value, rejection_reason
 from ledgerflow.sources.tables import read_table
@@ -34,7 +34,6 @@ WAITING = "department_id bigint, lead_id bigint, created_at timestamp_ntz"
 SPANS = "department_id bigint, first bigint, last bigint"
 OUTPUT = ("department_id bigint, lead_id bigint, assigned_to bigint, assigned_at timestamp_ntz, "
           "sla_deadline timestamp_ntz, reason string")
-DAY_US = 86_400_000_000
 # Microseconds of the first and last moment that a timestamp can hold.
 START, END = -62_135_596_800_000_000, 253_402_300_799_999_999
 
@@ -88,15 +87,16 @@ class Duty:
             self.turn[int(r.staff_id)] = None if pd.isna(r.t) else int(r.t)
         for r in rows[rows.kind == "flagged"].itertuples(index=False):
             self.flags[int(r.staff_id), int(r.day)] = int(r.seq)
+        self.latest = max((t for t in self.turn.values() if t is not None), default=START)
+        self.rotation, self.queued_on = Rotation(self.turn), None
         clock = rows[rows.kind == "clock"].t
         self.now = int(clock.iloc[0]) if len(clock) else START
         self.until = max(self.now, int(rows.until.iloc[0]))
         events = rows[rows.kind.isin(["flag", "presence"])].sort_values(["t", "kind", "seq"])
         self.events = list(events.itertuples(index=False))
 
-    def available(self) -> Iterator[int]:
-        today = self.now // DAY_US
-        return (s for s, on in self.online.items() if on and self.flags.get((s, today), 0) < ABSENT_AFTER_FLAGS)
+    def available(self, staff: int) -> bool:
+        return self.online[staff] and self.flags.get((staff, self.now // DAY_US), 0) < ABSENT_AFTER_FLAGS
 
     def spans(self) -> Iterator[tuple[int, int]]:
         """First and last microsecond of each span in which ``available`` stays the same."""
@@ -119,19 +119,29 @@ class Duty:
             self.flags[staff, int(event.day)] = self.flags.get((staff, int(event.day)), 0) + 1
         elif staff in self.online:
             self.online[staff] = bool(event.flag)
+            if event.flag:
+                self.rotation.add(staff)
 
     def take(self, leads: int) -> list[int]:
-        """The available agents by turn (never assigned first, then longest ago), moved on by ``leads`` leads."""
-        order = sorted(self.available(), key=lambda s: (self.turn[s] is not None, self.turn[s] or 0, s))
-        base = 1 + max([self.now, *(t for t in self.turn.values() if t is not None)])
-        for k in range(max(0, leads - len(order)), leads):
-            self.turn[order[k % len(order)]] = base + k
+        """The available agents by turn (never assigned first, then longest ago), moved on by ``leads`` leads.
+        Agents whose turn doesn't come are left out."""
+        if self.queued_on != self.now // DAY_US:
+            # Who was absent on one day may take leads again on another.
+            self.queued_on = self.now // DAY_US
+            for staff in filter(self.available, self.online):
+                self.rotation.add(staff)
+        order = self.rotation.take(leads, self.available)
+        base = 1 + max(self.now, self.latest)
+        for k in range(leads - len(order), leads):
+            self.turn[order[k % len(order)]] = self.latest = base + k
+        for staff in order:
+            self.rotation.add(staff)
         return order
 
 
 def _open_spans(rows: pd.DataFrame) -> pd.DataFrame:
     duty, department = Duty(rows), int(rows.department_id.iloc[0])
-    found = [(department, first, last) for first, last in duty.spans() if any(True for _ in duty.available())]
+    found = [(department, first, last) for first, last in duty.spans() if any(map(duty.available, duty.online))]
     return pd.DataFrame(found, columns=["department_id", "first", "last"])
 
 

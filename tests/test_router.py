@@ -5,6 +5,7 @@ import os
 import random
 import uuid
 
+import pandas as pd
 import pytest
 
 from ledgerflow.session import shared_dir, ship_package
@@ -66,3 +67,12 @@ def test_batches_and_a_repeated_batch_give_what_one_at_a_time_gives(spark, seed)
           for r in rows}
     assert len(at) == len(rows)
     assert at == _one_at_a_time(events)
+
+
+def test_a_span_lists_only_the_agents_whose_turn_comes():
+    columns = [f.split()[0] for f in router.EVENT.split(", ")]
+    rows = pd.DataFrame([(1, "member", s, None, s, s, True) for s in range(1, 41)], columns=columns).assign(until=100)
+    duty = router.Duty(rows)
+    next(duty.spans())
+    assert [duty.take(2), duty.take(1), duty.take(39)] == [[1, 2], [3], [*range(4, 41), 1, 2]]
+    assert len(duty.take(100)) == 40
