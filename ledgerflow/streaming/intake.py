stream_lead_intake: spend less Python time on each lead

Symptom: most of the job's CPU goes into the Python step that keeps one state per leadgen id; its cost grows with the number of ids.
Evidence: a profile of the Python workers shows itertuples, which builds a class on each call, as a large part of every call. About half of the ids have only an event or only an answer, yet each of them was called a second time by its timer, with nothing to emit.
Fix: read the rows column by column, send one column less to Python, and set the timer only once an id has both its event and an answer. The saved state keeps its form, so running streams can resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3214 -> 2255 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 15659 -> 8862 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 3736 -> 1984 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,9 +3,10 @@
 Requests are read as a stream in arrival order with a watermark on ``received_at``; redelivered
 copies are dropped by request id within the watermark. Webhook events and form answers meet in a
 per-leadgen-id state (``applyInPandasWithState``) that remembers whether an event was seen and the
-answer with the highest request id, whichever arrives first. When the watermark passes the key's
-last activity the lead is emitted once; the state then stays, so a webhook redelivered later never
-yields a second lead. Field extraction and classification run per micro-batch on the JVM.
+answer with the highest request id, whichever arrives first. Once both are there, a timer runs until
+the watermark passes the key's last activity and the lead is emitted once; the state then stays, so a
+webhook redelivered later never yields a second lead. Field extraction and classification run per
+micro-batch on the JVM.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ ROUTES = ("leads/webhook", "leads/answers")
 END_OF_REPLAY = "2200-01-01 00:00:00"
 STATE = ("event_seen boolean, best_rid long, form_name string, platform string, field_json string, "
          "emitted boolean, last_seen long")
+ROW = ("request_id", "event_ms", "form_name", "platform", "field_json")
 EMITTED = "leadgen_id string, answer_request_id long, form_name string, platform string, field_json string"
 OUTPUT = ("leadgen_id string, lead_name string, contact_number string, email string, last_remark string, "
           "source string, status string, department_id bigint, answer_request_id bigint")
 
 
 def intake_rows(requests: DataFrame, clock: DataFrame | None, delay: str) -> DataFrame:
-    """Webhook events and answers as (leadgen_id, kind, request_id, form fields, event time)."""
+    """Webhook events and answers as (leadgen_id, request_id, form fields, event time).
+
+    Only answers have a ``field_json``.
+    """
     rows = requests.filter(F.col("route").isin(*ROUTES))
     if clock is not None:
         rows = rows.unionByName(clock.select(
@@ -53,16 +58,13 @@ def intake_rows(requests: DataFrame, clock: DataFrame | None, delay: str) -> Dat
                 & event_id.isNotNull() & (event_id != SAMPLE_LEADGEN_ID))
     answer_id = F.expr(f"try_variant_get({PAYLOAD}, '$.leadgen_id', 'string')")
     is_answer = (F.col("route") == "leads/answers") & F.col("_reason").isNull() & answer_id.isNotNull()
-    kind = (F.when(F.col("route") == "clock", F.lit("clock")).when(is_event, F.lit("event"))
-            .when(is_answer, F.lit("answer")).otherwise(F.lit("skip")))
     fields = F.expr(f"try_variant_get({PAYLOAD}, '$.field_data', '{ANSWER_FIELDS}')")
-    return rows.select(
-        F.when(is_event, event_id).when(is_answer, answer_id).alias("leadgen_id"), kind.alias("kind"),
+    return rows.filter((F.col("route") == "clock") | is_event | is_answer).select(
+        F.when(is_event, event_id).when(is_answer, answer_id).alias("leadgen_id"),
         "request_id", "_t", F.unix_millis("_t").alias("event_ms"),
         F.expr(f"try_variant_get({PAYLOAD}, '$.form_name', 'string')").alias("form_name"),
         F.expr(f"try_variant_get({PAYLOAD}, '$.platform', 'string')").alias("platform"),
-        F.to_json(F.coalesce(fields, F.array().cast(ANSWER_FIELDS))).alias("field_json")
-    ).filter(F.col("kind") != "skip")
+        F.when(is_answer, F.to_json(F.coalesce(fields, F.array().cast(ANSWER_FIELDS)))).alias("field_json"))
 
 
 def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -79,19 +81,20 @@ def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     if state.hasTimedOut:
         if ev and rid >= 0 and not emitted:
             emitted = True
-            yield pd.DataFrame([(leadgen_id, rid, form, plat, fields)],
-                               columns=["leadgen_id", "answer_request_id", "form_name", "platform", "field_json"])
+            yield pd.DataFrame({"leadgen_id": [leadgen_id], "answer_request_id": [rid], "form_name": [form],
+                                "platform": [plat], "field_json": [fields]})
         state.update((ev, rid, form, plat, fields, emitted, last))
         return
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            last = max(last, int(row.event_ms))
-            if row.kind == "event":
+        # Most ids have a row or two, for which itertuples takes longer than all the rest here.
+        for request_id, event_ms, *answer in zip(*(pdf[c] for c in ROW)):
+            last = max(last, int(event_ms))
+            if pd.isna(answer[-1]):
                 ev = True
-            elif row.kind == "answer" and int(row.request_id) > rid:
-                rid, form, plat, fields = int(row.request_id), row.form_name, row.platform, row.field_json
+            elif int(request_id) > rid:
+                rid, (form, plat, fields) = int(request_id), answer
     state.update((ev, rid, form, plat, fields, emitted, last))
-    if not emitted:
+    if ev and rid >= 0 and not emitted:
         state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs() + 1))
 
 

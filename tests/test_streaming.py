@@ -1,15 +1,21 @@
 """Streams against their batch twins, over several micro-batches and across a stop and restart."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 import uuid
 
+import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ledgerflow import jobs
 from ledgerflow.plans import ledger
 from ledgerflow.sources.tables import Tables
 from ledgerflow.streaming import balances, intake, router, sla
+from tests.builders import table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 LINKED = ("departments", "users", "department_staff", "agent_red_flags", "customers", "invoices", "leads",
@@ -48,6 +54,45 @@ def test_intake_stream_survives_restart(spark, root):
     assert_same_rows(got, spark_rows(jobs.lead_intake_run(spark, root)))
 
 
+def _state_after(*rows, value=None):
+    """The state of one leadgen id without a timer, after a batch of rows."""
+    state = GroupState(value, 0, 1000, GroupStateTimeout.EventTimeTimeout, False, True, value is not None, False, False, -1,
+                       b"", StructType.fromDDL(intake.STATE))
+    assert not list(intake._track(("a",), iter([pd.DataFrame(rows, columns=list(intake.ROW))]), state))
+    return state
+
+
+def test_only_a_lead_with_event_and_answer_sets_a_timer():
+    event, answer = (1, 5000, None, None, None), (2, 4000, "form", None, "[]")
+    alone = _state_after(event)
+    assert alone.oldTimeoutTimestamp == -1 and alone._timeout_timestamp == -1
+    assert _state_after(answer)._timeout_timestamp == -1
+    assert _state_after(answer, value=alone.get)._timeout_timestamp == 5000
+    assert _state_after(event, answer).get == (True, 2, "form", None, "[]", False, 5000)
+
+
+def test_intake_stream_equals_batch_on_odd_requests(spark, root, tmp_path):
+    # Made up for the test: (request id, day, leadgen id, name in the answer or None for an event, form name).
+    big = 2**60
+    odd = [(1, 1, "a", None, None), (2, 1, "a", "First", "Visa"), (3, 40, "a", "Last", None), (3, 40, "a", "Last", None),
+           (4, 2, "b", "Before its event", "Visa"), (5, 30, "b", None, None), (6, 31, "b", None, None),
+           (big, 3, "c", "Lower", "x"), (big + 1, 3, "c", "Higher", "x"), (7, 3, "c", None, None),
+           (8, 4, "event alone", None, None), (9, 4, "answer alone", "Nobody", "x"),
+           (10, 5, None, None, None), (11, 5, None, "No id", "x"), (12, 6, "", None, None), (13, 6, "", "Empty id", "x")]
+    rows = []
+    for request_id, day, leadgen_id, name, form in odd:
+        event = {"entry": [{"changes": [{"field": "leadgen", "value": {"leadgen_id": leadgen_id}}]}]}
+        answer = {"leadgen_id": leadgen_id, "form_name": form, "field_data": [{"name": "full_name", "values": [name]}]}
+        rows.append({"request_id": request_id, "received_at": dt.datetime(2026, 1, 1) + dt.timedelta(days=day),
+                     "route": "leads/answers" if name else "leads/webhook", "body": json.dumps(answer if name else event)})
+    rows.append({"request_id": 14, "received_at": dt.datetime(2026, 1, 9), "route": "leads/answers", "body": '{"leadgen_id": "a"'})
+    table(spark, "api_requests", rows).write.parquet(str(tmp_path / "api_requests.parquet"))
+    os.symlink(os.path.join(root, "departments.parquet"), tmp_path / "departments.parquet")
+    got = spark_rows(intake.stream_lead_intake(spark, str(tmp_path)))
+    assert_same_rows(got, spark_rows(jobs.lead_intake_run(spark, str(tmp_path))))
+    assert {"Last", "Before its event", "Higher"} <= {r[1] for r in got}
+
+
 def test_sla_stream_equals_definition(spark, root, duck):
     got = spark_rows(sla.stream_sla_breaches(spark, root))
     want = duck_rows(duck, """
