@@ -24,7 +24,7 @@ from ledgerflow.sources.requests import PAYLOAD, rejection_reason
 from ledgerflow.session import ship_package
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
-    batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
+    batch_writer, closed_replay, make_dirs, read_sink, run_folders, stream_table)
 
 ROUTES = ("leads/webhook", "leads/answers")
 # Event time of the tick that closes a finite replay: later than any request.
@@ -137,9 +137,8 @@ def stream_lead_intake(spark: SparkSession, root: str, delay: str = "2 days", ru
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
 
-    run_available()
     if close:
-        # The tick goes in only after every request has been processed, so it cannot overtake
-        # data still waiting in later files.
-        close_replay(spark, clock_dir, END_OF_REPLAY, run_available)
+        closed_replay(spark, clock_dir, END_OF_REPLAY, run_available, one_batch=not max_files_per_trigger)
+    else:
+        run_available()
     return read_sink(spark, sink, OUTPUT).drop("answer_request_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import LEAD_AS_OF, ts
 from ledgerflow.plans.leads import SLA_MINUTES
 from ledgerflow.streaming.common import (
-    batch_writer, close_replay, make_dirs, read_sink, run_folders, stream_table)
+    batch_writer, closed_replay, make_dirs, read_sink, run_folders, stream_table)
 
 OUTPUT = "lead_id bigint, assigned_to bigint, assigned_at timestamp_ntz, deadline timestamp_ntz"
 
@@ -85,10 +85,10 @@ def stream_sla_breaches(spark: SparkSession, root: str, as_of: str = LEAD_AS_OF,
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
-    run_available()
-    if not close:
-        return read_sink(spark, sink, OUTPUT).select("lead_id", "assigned_to", "assigned_at", "deadline")
-    # Once every row is in, one tick at as_of plus the delay closes all windows ending by as_of.
-    tick = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{as_of}' + INTERVAL {delay} + INTERVAL 1 SECOND AS STRING) AS t")
-    close_replay(spark, clock_dir, tick.first()["t"], run_available)
+    if close:
+        # One tick at as_of plus the delay closes all windows ending by as_of.
+        tick = spark.sql(f"SELECT CAST(TIMESTAMP_NTZ '{as_of}' + INTERVAL {delay} + INTERVAL 1 SECOND AS STRING) AS t")
+        closed_replay(spark, clock_dir, tick.first()["t"], run_available, one_batch=not max_files_per_trigger)
+    else:
+        run_available()
     return read_sink(spark, sink, OUTPUT).select("lead_id", "assigned_to", "assigned_at", "deadline")

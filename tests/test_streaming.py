@@ -104,6 +104,27 @@ def test_sla_stream_equals_definition(spark, root, duck):
     assert_same_rows(got, want)
 
 
+def test_breaches_with_odd_rows_need_two_batches_unless_files_come_one_by_one(spark, tmp_path):
+    at = dt.datetime(2026, 6, 1, 12)
+
+    def minutes(n):
+        return at + dt.timedelta(minutes=n)
+
+    rows = [{"id": i, "assigned_to": to, "assigned_at": t} for i, to, t in (
+        (1, 7, at), (2, 7, at), (3, 7, at), (4, 7, at), (5, None, at), (6, 7, None), (7, 7, minutes(60 * 24 * 40)), (8, 8, at), (8, 8, at))]
+    notes = [{"id": i, "lead_id": lead, "commented_by": by, "created_at": t} for i, (lead, by, t) in enumerate((
+        (1, 7, minutes(30)), (1, 7, minutes(30)), (2, 7, minutes(31)), (3, 9, minutes(5)), (4, None, minutes(5)), (None, 7, minutes(5)),
+        (8, 8, at), (5, 7, None)))]
+    for name, some in (("leads", rows), ("lead_notes", notes)):
+        table(spark, name, some).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "streams", "sla_breaches")
+    for files, batches in ((None, {"batch_id=0", "batch_id=1"}), (1, None)):
+        run = uuid.uuid4().hex
+        got = sla.stream_sla_breaches(spark, str(tmp_path), run_id=run, max_files_per_trigger=files)
+        assert sorted(r.lead_id for r in got.collect()) == [2, 3, 4, 8, 8]
+        assert batches in (None, {x for x in os.listdir(os.path.join(base, run, "sink")) if x.startswith("batch_id")})
+
+
 def _postings(spark, root):
     t = Tables(spark, root)
     return spark_rows(ledger.invoice_approval_run(t.api_requests, t.invoices, t.customers).extras["postings"])
