@@ -62,7 +62,7 @@ def _state_after(*rows, value=None):
     return state
 
 
-def test_only_a_lead_with_event_and_answer_sets_a_timer():
+def test_only_a_lead_with_event_and_answer_sets_a_timer(spark):
     event, answer = (1, 5000, None, None, None), (2, 4000, "form", None, "[]")
     alone = _state_after(event)
     assert alone.oldTimeoutTimestamp == -1 and alone._timeout_timestamp == -1
